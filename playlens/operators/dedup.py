@@ -40,7 +40,7 @@ def dedup_media(media_meta: DataFrame) -> DataFrame:
     """
     df = media_meta.select("hashed_id", "name", "duration", "created",
                            parse_instant("created").alias("created_at"))
-    return keep_greatest(df, "hashed_id", ["created_at", "name", "duration"],
+    return keep_greatest(df, "hashed_id", ["created_at", "name", "duration", "created"],
                          ["name", "duration", "created", "created_at"], count_as="copies")
 
 
@@ -52,7 +52,7 @@ def dedup_visitors(play_events: DataFrame) -> DataFrame:
     df = play_events.select(
         "visitor_key", "event_key", "received_at", "ip", "country", "region", "city",
         "user_agent_details", parse_instant("received_at").alias("_ts"))
-    return keep_greatest(
-        df, "visitor_key", ["_ts", "event_key"],
-        ["event_key", "received_at", "ip", "country", "region", "city", "user_agent_details"],
-        count_as="events")
+    kept = ["event_key", "received_at", "ip", "country", "region", "city", "user_agent_details"]
+    # Rows tied on (time, key) should be copies; the other columns break
+    # any remaining tie so the choice is total.
+    return keep_greatest(df, "visitor_key", ["_ts", *kept], kept, count_as="events")

@@ -62,9 +62,10 @@ def dim_visitor(raw_events: DataFrame) -> DataFrame:
         F.col("user_agent_details.platform").alias("platform"),
         F.col("user_agent_details.mobile").alias("is_mobile"),
     )
-    return keep_greatest(df, "visitor_id", ["_ts", "event_key"],
-                         ["ip_address", "country", "region", "city", "browser",
-                          "platform", "is_mobile"])
+    fields = ["ip_address", "country", "region", "city", "browser", "platform", "is_mobile"]
+    # Copies of one event tie on (time, key); the remaining columns make the
+    # choice total, so the result never depends on input order.
+    return keep_greatest(df, "visitor_id", ["_ts", "event_key", *fields], fields)
 
 
 def fact_visitor_events(raw_events: DataFrame, durations: DataFrame) -> DataFrame:
