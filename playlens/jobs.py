@@ -10,6 +10,7 @@ folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens import session
 from playlens.operators import approx, audience, channels, cursor, daily, quality, responses
@@ -340,3 +341,123 @@ def window_edge_events(spark: SparkSession, root: str) -> DataFrame:
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
     _prep(spark)
     return responses.request_urls(tables.api_responses(spark, root))
+
+
+# --- landing and ingest replay ----------------------------------------------
+
+def _replay(spark: SparkSession, root: str, label: str):
+    from playlens.operators.responses import dedupe_pages, landed_records
+    from playlens.plans import ingest
+    _prep(spark)
+    staged = tables.api_responses(spark, root)
+    raw_root = session.scratch_path(spark, label)
+    records = ingest.land_runs(spark, staged, raw_root)
+    return staged, raw_root, dedupe_pages(staged), records
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every staged run: land, audit, and append cursor rows."""
+    from playlens.plans import ingest
+    _prep(spark)
+    staged = tables.api_responses(spark, root)
+    raw_root = session.scratch_path(spark, "ingest")
+    audit = ingest.incremental_ingest(spark, staged, raw_root,
+                                      cursor_path=f"{raw_root}/_cursor")
+    return audit
+
+
+def ingest_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
+    """Land all runs, land the last run again, and list the final partitions."""
+    from playlens.plans import ingest
+    staged, raw_root, _, _ = _replay(spark, root, "rerun")
+    last = staged.where(F.col("run_at") == staged.select(F.max("run_at")).scalar())
+    ingest.land_runs(spark, last, raw_root)
+    return ingest.landed_inventory(spark, raw_root)
+
+
+def land_media(spark: SparkSession, root: str) -> DataFrame:
+    from playlens.plans import ingest
+    _, raw_root, _, _ = _replay(spark, root, "land-media")
+    return ingest.landed_media(spark, raw_root)
+
+
+def land_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    from playlens.plans import ingest
+    _, raw_root, _, _ = _replay(spark, root, "land-stats")
+    return ingest.landed_stats(spark, raw_root)
+
+
+def land_events(spark: SparkSession, root: str) -> DataFrame:
+    from playlens.plans import ingest
+    _, raw_root, _, _ = _replay(spark, root, "land-events")
+    return ingest.landed_events(spark, raw_root)
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    from playlens.operators.responses import dedupe_pages, landed_records
+    from playlens.plans import ingest
+    _prep(spark)
+    pages = dedupe_pages(tables.api_responses(spark, root))
+    return ingest.landing_audit(pages, landed_records(pages))
+
+
+# --- gold refresh, serving ------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {"media_meta": tables.media_meta(spark, root),
+            "daily_stats": tables.daily_stats(spark, root),
+            "play_events": tables.play_events(spark, root)}
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the gold tables into a fresh folder and report row counts."""
+    from playlens.plans.refresh import refresh_gold as refresh
+    _prep(spark)
+    gold_root = session.scratch_path(spark, "gold")
+    return refresh(spark, _raw_tables(spark, root), gold_root)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    from playlens.plans.refresh import table_row_counts as counts
+    _prep(spark)
+    return counts(_raw_tables(spark, root))
+
+
+def write_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gold tables twice to one folder and describe what reads back."""
+    from playlens.plans.gold import build_gold
+    from playlens.sinks.gold import gold_scan, write_gold
+    _prep(spark)
+    raw = _raw_tables(spark, root)
+    gold_root = session.scratch_path(spark, "gold-write")
+    built = build_gold(raw["media_meta"], raw["daily_stats"], raw["play_events"])
+    write_gold(built, gold_root)
+    write_gold(build_gold(raw["media_meta"], raw["daily_stats"], raw["play_events"]),
+               gold_root)
+    out = None
+    for name in built:
+        back = gold_scan(spark, gold_root, name)
+        part = back.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.array(*[F.lit(c) for c in back.columns]).alias("column_names"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gold tables, register the serving views and count through them."""
+    from playlens.plans import serving
+    from playlens.plans.refresh import refresh_gold as refresh
+    _prep(spark)
+    gold_root = session.scratch_path(spark, "gold-views")
+    refresh(spark, _raw_tables(spark, root), gold_root).collect()
+    names = serving.register_views(spark, gold_root,
+                                   location=session.scratch_path(spark, "serving-db"))
+    return serving.view_row_counts(spark, serving.DEFAULT_DATABASE, names)
+
+
+def list_views(spark: SparkSession, root: str) -> DataFrame:
+    """The serving database's permanent views, after registering them."""
+    from playlens.plans import serving
+    register_gold_views(spark, root).collect()
+    return serving.list_views(spark)
