@@ -455,9 +455,3 @@ def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
                                    location=session.scratch_path(spark, "serving-db"))
     return serving.view_row_counts(spark, serving.DEFAULT_DATABASE, names)
 
-
-def list_views(spark: SparkSession, root: str) -> DataFrame:
-    """The serving database's permanent views, after registering them."""
-    from playlens.plans import serving
-    register_gold_views(spark, root).collect()
-    return serving.list_views(spark)
