@@ -72,7 +72,8 @@ def latest_run_records(records: DataFrame) -> DataFrame:
     return records.join(winners, cond, "left_semi")
 
 
-def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+def land_records(spark: SparkSession, records: DataFrame, root: str,
+                 keep_newer: bool = False) -> DataFrame:
     """Land records of one or more runs; returns the landing-log rows written.
 
     ``records`` has dataset, media_id, date, run_at and payload columns,
@@ -81,13 +82,23 @@ def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFram
     first, then the log: a stop in between is repaired by landing the same
     runs again.
 
+    With ``keep_newer`` partitions that a later run already landed are
+    left alone, for callers that may see runs out of order.
+
     The resolved records are kept for the three dataset writes (a lost
     executor's blocks are recomputed from the staged responses). Each write
     is rebalanced on the partition columns, so adaptive execution writes
     about one file per small partition and splits a hot media-day across
     several tasks.
     """
-    final = latest_run_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    final = latest_run_records(records)
+    if keep_newer:
+        owners = partition_owners(spark, root)
+        newer = ((final["dataset"] == owners["dataset"]) & (final["media_id"] == owners["media_id"])
+                 & final["date"].eqNullSafe(owners["date"])
+                 & (owners["landed_run_at"] > final["run_at"]))
+        final = final.join(owners, newer, "left_anti")
+    final = final.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for dataset in [r[0] for r in final.select("dataset").distinct().collect()]:
             part = (final.where(F.col("dataset") == dataset)
