@@ -160,3 +160,72 @@ def backfill_cursor_day(cursor_last: dt.date | None, backfill_end: dt.date) -> d
     if cursor_last is None:
         return backfill_end
     return max(cursor_last, backfill_end)
+
+
+def run_ingest(spark: SparkSession, tracked: DataFrame, cursor: DataFrame,
+               transport_factory, raw_root: str, staging_path: str, cursor_path: str,
+               run_date: str, parallelism: int | None = None, sleep=None,
+               default_start: str | None = None) -> DataFrame:
+    """One scheduled run: window after the cursor, fetch, stage, land, commit.
+
+    Returns the audit rows; no window (already up to date) means no
+    requests, no landing and no commit.
+    """
+    from playlens.operators.cursor import DEFAULT_START, ingest_window, plan_requests
+    from playlens.sources.api import fetch_responses
+
+    window = ingest_window(cursor, run_date, default_start or DEFAULT_START)
+    plan = plan_requests(tracked, window).withColumn("run_at", run_instant(run_date))
+    kwargs = {"sleep": sleep} if sleep else {}
+    fetched = fetch_responses(plan, transport_factory, parallelism=parallelism, **kwargs)
+    staged = stage_responses(with_response_ids(fetched), staging_path)
+    return incremental_ingest(spark, staged, raw_root, cursor_path=cursor_path)
+
+
+def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transport_factory,
+             start: str, end: str, raw_root: str, staging_path: str,
+             cursor_path: str | None = None, parallelism: int | None = None,
+             sleep=None) -> DataFrame:
+    """Re-ingest [start, end] for all tracked media; the cursor never moves back.
+
+    The backfill lands like a normal run. A cursor row is appended only if
+    every request succeeded and the backfill ends after the current cursor
+    day, so a historical range can never rewind the cursor.
+    """
+    from playlens.operators.cursor import cursor_status
+    from playlens.operators.responses import DATASETS
+    from playlens.sources.api import fetch_responses
+
+    plan = (tracked.select("media_id").distinct()
+            .select("media_id", F.explode(F.array(*[F.lit(d) for d in DATASETS])).alias("dataset"),
+                    F.lit(start).cast("date").alias("window_start"),
+                    F.lit(end).cast("date").alias("window_end"))
+            .withColumn("run_at", F.current_timestamp()))
+    kwargs = {"sleep": sleep} if sleep else {}
+    fetched = fetch_responses(plan, transport_factory, parallelism=parallelism, **kwargs)
+    staged = stage_responses(with_response_ids(fetched), staging_path)
+    audit = incremental_ingest(spark, staged, raw_root)
+    if cursor_path:
+        latest = cursor.agg(F.max_by("last_date", "committed_at").alias("_d"))
+        _, day = cursor_status(F.col("_d"))
+        ok = audit.agg(F.bool_and(~F.col("failed"))).scalar()
+        row = (latest.where(ok & (day.isNull() | (day < F.lit(end).cast("date"))))
+               .select(F.current_timestamp().alias("committed_at"),
+                       F.lit(end).alias("last_date")))
+        row.write.mode("append").parquet(cursor_path)
+    return audit
+
+
+def run_instant(run_date: str) -> F.Column:
+    """The run's instant: its run date at the current time of day.
+
+    The cursor commit is derived from it (run date minus one day), and two
+    runs on one day stay two runs.
+    """
+    clock = F.date_format(F.current_timestamp(), "HH:mm:ss.SSSSSS")
+    return F.to_timestamp(F.concat(F.lit(run_date), F.lit(" "), clock))
+
+
+def with_response_ids(fetched: DataFrame) -> DataFrame:
+    """Give fetched pages a unique response id, as staged responses carry."""
+    return fetched.withColumn("response_id", F.monotonically_increasing_id())
