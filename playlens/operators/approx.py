@@ -19,14 +19,32 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_visitors(play_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct visitors and exact rows per media and event day."""
-    return (play_events.select("media_id", parse_day("received_at").alias("date"),
-                               "visitor_key")
-            .groupBy("media_id", "date")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("visitor_key", rsd).cast("double")
-                 .alias("visitors_approx")))
+# Groups whose estimate is below this are counted exactly instead: a
+# sketch's few hash collisions are a large relative error on a handful of
+# visitors, while exact counting of small groups is cheap.
+EXACT_BELOW = 1000
+
+
+def approx_daily_visitors(play_events: DataFrame, rsd: float = DISTINCT_RSD,
+                          exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct visitors and exact rows per media and event day.
+
+    Large groups keep the sketch estimate; groups estimated below
+    ``exact_below`` get an exact distinct count, computed over the rows of
+    those groups only.
+    """
+    ev = play_events.select("media_id", parse_day("received_at").alias("date"), "visitor_key")
+    est = (ev.groupBy("media_id", "date")
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.approx_count_distinct("visitor_key", rsd).cast("double").alias("_approx")))
+    small = est.where(F.col("_approx") < exact_below).select("media_id", "date")
+    keys = (ev["media_id"].eqNullSafe(small["media_id"]) & ev["date"].eqNullSafe(small["date"]))
+    exact = (ev.join(small, keys, "left_semi").groupBy("media_id", "date")
+             .agg(F.count_distinct("visitor_key").cast("double").alias("_exact")))
+    back = (est["media_id"].eqNullSafe(exact["media_id"]) & est["date"].eqNullSafe(exact["date"]))
+    return (est.join(exact, back, "left")
+            .select(est["media_id"], est["date"], "events",
+                    F.coalesce("_exact", "_approx").alias("visitors_approx")))
 
 
 def approx_watch_share_quantiles(play_events: DataFrame,
