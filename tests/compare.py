@@ -58,6 +58,17 @@ def assert_same_rows(spark_df, root: str, sql: str, ordered: bool = False) -> in
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    return assert_rows_close(s_rows, d_rows, ordered)
+
+
+def assert_frames_close(df_a, df_b) -> int:
+    """Assert two frames hold the same rows, floats compared with a tolerance."""
+    assert df_a.columns == df_b.columns
+    return assert_rows_close([tuple(r) for r in df_a.collect()],
+                             [tuple(r) for r in df_b.collect()])
+
+
+def assert_rows_close(s_rows, d_rows, ordered: bool = False) -> int:
     s_norm = [tuple(_norm(v) for v in r) for r in s_rows]
     d_norm = [tuple(_norm(v) for v in r) for r in d_rows]
     assert len(s_norm) == len(d_norm), f"{len(s_norm)} job rows vs {len(d_norm)} SQL rows"
