@@ -16,6 +16,9 @@ which is what applying the runs one after another in time order gives.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +72,24 @@ def incremental_ingest(spark: SparkSession, staged: DataFrame, raw_root: str,
                        audit_path: str | None = None) -> DataFrame:
     """Land staged responses, write the audit, then commit the cursor.
 
-    Returns the audit rows (one per request) as read from the staged copy.
+    Returns the audit rows (one per request) as written. The deduplicated
+    pages and their records are kept for the landing, the audit and the
+    cursor decision (a lost executor's blocks are recomputed from the
+    staged copy).
     """
-    pages = dedupe_pages(staged)
-    records = landed_records(pages)
-    land_records(spark, records, raw_root)
-    audit = request_audit(pages, records)
-    audit.write.mode("append").parquet(audit_path or f"{raw_root.rstrip('/')}/{AUDIT_DIR}")
-    if cursor_path:
-        (cursor_rows(staged).select("committed_at", "last_date")
-         .write.mode("append").parquet(cursor_path))
-    return audit
+    pages = dedupe_pages(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    records = landed_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        land_records(spark, records, raw_root)
+        audit_path = audit_path or f"{raw_root.rstrip('/')}/{AUDIT_DIR}/{uuid.uuid4().hex}"
+        request_audit(pages, records).write.mode("overwrite").parquet(audit_path)
+        if cursor_path:
+            (cursor_rows(staged).select("committed_at", "last_date")
+             .write.mode("append").parquet(cursor_path))
+    finally:
+        records.unpersist()
+        pages.unpersist()
+    return spark.read.parquet(audit_path)
 
 
 def land_runs(spark: SparkSession, staged: DataFrame, raw_root: str) -> DataFrame:
