@@ -104,7 +104,7 @@ def landed_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
     minimal = StructType([StructField("_x", StringType())])
     parts = []
     for dataset in ("metadata", "stats_by_date", "events"):
-        df = read_json_tree(spark, f"{raw_root.rstrip('/')}/{dataset}", minimal)
+        df = read_json_tree(spark, f"{raw_root.rstrip('/')}/{dataset}", minimal, layout="lines")
         parts.append(df.groupBy("media_id", "date").agg(F.count(F.lit(1)).alias("records"))
                      .withColumn("dataset", F.lit(dataset)))
     inv = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -125,21 +125,21 @@ def _with_owner(spark: SparkSession, df: DataFrame, raw_root: str, dataset: str)
 
 
 def landed_media(spark: SparkSession, raw_root: str) -> DataFrame:
-    df = raw_media_scan(spark, raw_root)
+    df = raw_media_scan(spark, raw_root, layout="lines")
     return (_with_owner(spark, df, raw_root, "metadata")
             .select("media_id", "date", "hashed_id", "name", "duration", "created",
                     "landed_run_at"))
 
 
 def landed_stats(spark: SparkSession, raw_root: str) -> DataFrame:
-    df = raw_stats_scan(spark, raw_root)
+    df = raw_stats_scan(spark, raw_root, layout="lines")
     return (_with_owner(spark, df, raw_root, "stats_by_date")
             .select("media_id", "date", "load_count", "play_count", "hours_watched",
                     "landed_run_at"))
 
 
 def landed_events(spark: SparkSession, raw_root: str) -> DataFrame:
-    df = raw_events_scan(spark, raw_root)
+    df = raw_events_scan(spark, raw_root, layout="lines")
     return (_with_owner(spark, df, raw_root, "events")
             .select("media_id", "date", "event_key", "visitor_key", "received_at",
                     "percent_viewed", "embed_url", "landed_run_at"))
