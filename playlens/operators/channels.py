@@ -163,7 +163,7 @@ def watched_share_histogram(play_events: DataFrame) -> DataFrame:
     counted = play_events.where(F.col("media_id").isNotNull() & pv.isNotNull())
     binned = counted.select(
         "media_id",
-        F.when(pv >= 1.0, F.lit(10)).otherwise((pv * 10.0).cast("int")).alias("bin"))
+        F.when(pv >= 1.0, F.lit(10)).otherwise((pv * 10.0).try_cast("int")).alias("bin"))
     per_bin = binned.groupBy("media_id", "bin").agg(F.count(F.lit(1)).alias("events"))
     totals = counted.groupBy("media_id").agg(F.count(F.lit(1)).alias("_n"))
     return (per_bin.join(totals, "media_id")
