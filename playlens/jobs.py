@@ -455,3 +455,18 @@ def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
                                    location=session.scratch_path(spark, "serving-db"))
     return serving.view_row_counts(spark, serving.DEFAULT_DATABASE, names)
 
+
+
+# --- further engagement reports -------------------------------------------------
+
+def embed_domain_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, pages, media and visitors per embedding site."""
+    _prep(spark)
+    return audience.embed_domain_performance(tables.play_events(spark, root))
+
+
+def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors grouped by the set of ad channels they watched."""
+    _prep(spark)
+    return audience.channel_audience_overlap(tables.play_events(spark, root),
+                                             _media(spark, root))

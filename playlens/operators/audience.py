@@ -81,3 +81,45 @@ def embed_page_performance(play_events: DataFrame) -> DataFrame:
                  F.count_distinct("media_id").alias("media"),
                  F.count_distinct("visitor_key").alias("visitors"),
                  F.avg("percent_viewed").alias("avg_watched")))
+
+
+# Host of an absolute URL: after the scheme, up to the first '/', '?', '#' or ':'.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
+
+
+def embed_domain_performance(play_events: DataFrame) -> DataFrame:
+    """Per embedding site (URL host, lower case): plays, pages, media, visitors, mean share.
+
+    Page URLs of one site differ in case, trailing slashes and query
+    strings; the host groups them into the site that placed the player.
+    Rows without a URL or without a recognisable host form the NULL group.
+    """
+    host = F.lower(F.regexp_extract("embed_url", URL_HOST_PATTERN, 1))
+    return (play_events
+            .withColumn("site", F.when(host != "", host))
+            .groupBy("site")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_distinct("embed_url").alias("pages"),
+                 F.count_distinct("media_id").alias("media"),
+                 F.count_distinct("visitor_key").alias("visitors"),
+                 F.avg("percent_viewed").alias("avg_watched")))
+
+
+def channel_audience_overlap(play_events: DataFrame, media: DataFrame) -> DataFrame:
+    """Visitors by the set of ad channels they watched, e.g. ``Facebook+YouTube``.
+
+    Works over distinct (visitor, channel) pairs, at most one per channel
+    for each visitor, so a heavy visitor adds a handful of rows, not its
+    plays. Events of media without metadata and NULL visitors are left out.
+    """
+    ev = (play_events.where(F.col("visitor_key").isNotNull())
+          .select("visitor_key", "media_id")
+          .join(media.select("media_id", "channel"), "media_id", "inner"))
+    per_channel = (ev.groupBy("visitor_key", "channel")
+                   .agg(F.count(F.lit(1)).alias("_events")))
+    per_visitor = (per_channel.groupBy("visitor_key")
+                   .agg(F.array_join(F.array_sort(F.collect_list("channel")), "+")
+                        .alias("channels"),
+                        F.sum("_events").alias("_events")))
+    return (per_visitor.groupBy("channels")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("_events").alias("events")))
