@@ -34,3 +34,8 @@ def extra_fields(record: Column, known: list[str]) -> Column:
     """Sorted names of a JSON object's fields that are not in ``known``."""
     keys = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
     return F.array_sort(F.array_except(keys, F.array(*[F.lit(k) for k in known])))
+
+
+def json_serialize(*cols: Column | str) -> Column:
+    """Columns as one JSON object text (NULL fields kept as null)."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -31,16 +31,29 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def window_rows(daily_stats: DataFrame, play_events: DataFrame, start: str,
-                end: str) -> DataFrame:
-    """Daily engagement rows of the statistics dated inside [start, end]."""
+                end: str, events_partitioned: bool = False) -> DataFrame:
+    """Daily engagement rows of the statistics dated inside [start, end].
+
+    With ``events_partitioned`` the events come from a raw tree whose
+    ``date`` folder is the landing day. Where both are known the landing
+    day equals the day read from received_at, so keeping folders that are
+    NULL or inside the window is a superset that lets the scan skip every
+    other day's files before the exact filter runs.
+    """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     stats = daily_stats.where(parse_day("date").between(lo, hi))
-    events = play_events.where(parse_day("received_at").between(lo, hi))
+    events = play_events
+    if events_partitioned:
+        events = events.where(F.col("date").isNull()
+                              | F.col("date").between(F.lit(start), F.lit(end)))
+    events = events.where(parse_day("received_at").between(lo, hi))
     return fact_media_engagement_daily(stats, events)
 
 
 def merge_daily_window(spark: SparkSession, table_path: str, daily_stats: DataFrame,
-                       play_events: DataFrame, start: str, end: str) -> DataFrame:
+                       play_events: DataFrame, start: str, end: str,
+                       events_partitioned: bool = False) -> DataFrame:
     """Replace the window's rows of the table at ``table_path``; return the table."""
-    write_daily_table(window_rows(daily_stats, play_events, start, end), table_path)
+    write_daily_table(window_rows(daily_stats, play_events, start, end, events_partitioned),
+                      table_path)
     return read_daily_table(spark, table_path)

@@ -104,3 +104,19 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert_rows_close(base, again)
+
+
+def test_merge_window_prunes_event_days(spark, scratch):
+    from playlens.plans.merge import window_rows
+    rows = [("{}", "m1", "2026-03-20"), ("{}", "m1", "2026-03-24")]
+    df = spark.createDataFrame(rows, "payload string, media_id string, date string")
+    overwrite_partitions(df, f"{scratch}/events")
+    ev = raw.raw_events_scan(spark, scratch, layout="lines")
+    stats = spark.createDataFrame([("m1", "2026-03-24", 1, 1, 0.1)],
+                                  "media_id string, date string, load_count bigint, "
+                                  "play_count bigint, hours_watched double")
+    plan = window_rows(stats, ev, "2026-03-23", "2026-03-29", events_partitioned=True)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    events_scan = [line for line in text.splitlines() if "FileScan json" in line][0]
+    assert "PartitionFilters: [" in events_scan and "date" in events_scan.split(
+        "PartitionFilters: [")[1].split("]")[0]
