@@ -30,22 +30,26 @@ def _prep(spark: SparkSession) -> SparkSession:
 # --- gold tables ---------------------------------------------------------
 
 def dim_media(spark: SparkSession, root: str) -> DataFrame:
+    """Media dimension: one row per media with title, duration, creation time, channel and top embed page."""
     _prep(spark)
     return gold.dim_media(tables.media_meta(spark, root), tables.play_events(spark, root))
 
 
 def dim_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor dimension: address, location and device from each visitor's latest event."""
     _prep(spark)
     return gold.dim_visitor(tables.play_events(spark, root))
 
 
 def fact_visitor_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event fact: one row per play with instant, event day, share watched, page and watch hours."""
     _prep(spark)
     return gold.fact_visitor_events(tables.play_events(spark, root),
                                     gold.media_records(tables.media_meta(spark, root)))
 
 
 def fact_media_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily engagement fact: API loads, plays and hours per media-day, with audience from events."""
     _prep(spark)
     return gold.fact_media_engagement_daily(tables.daily_stats(spark, root),
                                             tables.play_events(spark, root))
@@ -54,6 +58,7 @@ def fact_media_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
 # --- operators -----------------------------------------------------------
 
 def classify_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Each metadata row's ad channel by the ordered title rules."""
     from playlens.functions import classify_channel as rule
     _prep(spark)
     mm = tables.media_meta(spark, root)
@@ -61,31 +66,37 @@ def classify_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_url_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per media and embed page, ordered by media, then count, then page."""
     _prep(spark)
     return urls.embed_url_counts(tables.play_events(spark, root), ordered=True)
 
 
 def top_embed_url(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent embed page per media, with a flag for ties."""
     _prep(spark)
     return urls.top_embed_url(tables.play_events(spark, root), with_ties=True)
 
 
 def daily_event_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, distinct visitors and mean share watched per media and event day."""
     _prep(spark)
     return daily.daily_event_audience(tables.play_events(spark, root))
 
 
 def dedup_media(spark: SparkSession, root: str) -> DataFrame:
+    """One whole metadata row per media id by a total order, with its number of copies."""
     _prep(spark)
     return dedup.dedup_media(tables.media_meta(spark, root))
 
 
 def dedup_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """One whole event row per visitor key (the latest), with the visitor's play count."""
     _prep(spark)
     return dedup.dedup_visitors(tables.play_events(spark, root))
 
 
 def watch_time_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Watch hours of every play from its share watched and its media's duration."""
     from playlens.functions import watch_time_hours as hours
     _prep(spark)
     media = gold.media_records(tables.media_meta(spark, root))
@@ -96,21 +107,25 @@ def watch_time_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_play_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Typed daily statistics with the rounded play rate; zero-load days kept."""
     _prep(spark)
     return daily.daily_play_rate(tables.daily_stats(spark, root))
 
 
 def event_time_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's time text as an instant, its written day and its landing prefix."""
     _prep(spark)
     return quality.event_time_parse(tables.play_events(spark, root))
 
 
 def bucket_events_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per media and landing-day bucket, the unit of one landed event file."""
     _prep(spark)
     return quality.bucket_events_by_date(tables.play_events(spark, root))
 
 
 def preview_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten rows of the media dimension by media id."""
     from playlens.plans.serving import preview
     return preview(dim_media(spark, root), 10, order_by="media_id")
 
@@ -122,33 +137,39 @@ def _media(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad channel: active days, plays, loads, mean daily play rate and watch hours."""
     _prep(spark)
     return channels.channel_summary(daily.daily_play_rate(tables.daily_stats(spark, root)),
                                     _media(spark, root))
 
 
 def channel_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and day: media, loads, plays, watch hours and play rate."""
     _prep(spark)
     return channels.channel_daily_trend(tables.daily_stats(spark, root), _media(spark, root))
 
 
 def weekly_channel_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and week: plays, loads and the change on the previous week."""
     _prep(spark)
     return channels.weekly_channel_plays(tables.daily_stats(spark, root), _media(spark, root))
 
 
 def channel_watch_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's share of the day's API watch hours."""
     _prep(spark)
     return channels.channel_watch_share_daily(tables.daily_stats(spark, root),
                                               _media(spark, root))
 
 
 def top_media_by_watch_time(spark: SparkSession, root: str) -> DataFrame:
+    """The ten media with the most API watch hours in each channel."""
     _prep(spark)
     return channels.top_media_by_watch_time(tables.daily_stats(spark, root), _media(spark, root))
 
 
 def media_performance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One scorecard per media: API totals and play rate with event audience."""
     _prep(spark)
     return channels.media_performance_summary(tables.daily_stats(spark, root),
                                               tables.play_events(spark, root),
@@ -156,87 +177,104 @@ def media_performance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_7day_play_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling loads, plays and play rate per media and day."""
     _prep(spark)
     return channels.rolling_7day_play_rate(tables.daily_stats(spark, root))
 
 
 def completion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per media: plays reaching a quarter, half, three quarters and all of the video."""
     _prep(spark)
     return channels.completion_funnel(tables.play_events(spark, root))
 
 
 def watched_share_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Share watched per media in ten-percent bins, full views in their own bin."""
     _prep(spark)
     return channels.watched_share_histogram(tables.play_events(spark, root))
 
 
 def audience_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, visitors, mean share watched and share of plays per country."""
     _prep(spark)
     return audience.audience_by_country(tables.play_events(spark, root))
 
 
 def audience_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, visitors and mean share watched per country, region and city."""
     _prep(spark)
     return audience.audience_by_location(tables.play_events(spark, root))
 
 
 def device_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mobile versus desktop plays per channel with each group's share of the channel."""
     _prep(spark)
     return audience.device_mix(tables.play_events(spark, root), _media(spark, root))
 
 
 def browser_platform_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, visitors and mobile plays per browser and platform."""
     _prep(spark)
     return audience.browser_platform_mix(tables.play_events(spark, root))
 
 
 def hourly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, visitors and mean share watched per UTC hour of day."""
     _prep(spark)
     return audience.hourly_engagement(tables.play_events(spark, root))
 
 
 def embed_page_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, media, visitors and mean share watched per embed page."""
     _prep(spark)
     return audience.embed_page_performance(tables.play_events(spark, root))
 
 
 def visitor_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor: plays, media, active days, first and last seen, watch hours."""
     _prep(spark)
     return visitors.visitor_activity(tables.play_events(spark, root), _media(spark, root))
 
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: active, first-time and returning visitors."""
     _prep(spark)
     return visitors.new_vs_returning_daily(tables.play_events(spark, root))
 
 
 def visitor_weekly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of visitors grouped by the week of their first play."""
     _prep(spark)
     return visitors.visitor_weekly_cohorts(tables.play_events(spark, root))
 
 
 def top_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred visitors with the most plays and their share of all plays."""
     _prep(spark)
     return visitors.top_visitors(tables.play_events(spark, root))
 
 
 def visitor_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors whose events report more than one address, location or device."""
     _prep(spark)
     return visitors.visitor_conflicts(tables.play_events(spark, root))
 
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing sessions: runs of a visitor's plays with gaps of at most 30 minutes."""
     _prep(spark)
     return visitors.visitor_sessions(tables.play_events(spark, root))
 
 
 def visitor_ip_components(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor keys linked through shared IP addresses, as connected components."""
     _prep(spark)
     session.checkpoint_root(spark)
     return visitors.visitor_ip_components(tables.play_events(spark, root))
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs and invalid values per column of the three raw datasets."""
     _prep(spark)
     return quality.raw_quality_report({
         "media_meta": tables.media_meta(spark, root),
@@ -246,23 +284,27 @@ def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of media ids without metadata: counts, day range and stats presence."""
     _prep(spark)
     return quality.orphan_events(tables.play_events(spark, root), tables.media_meta(spark, root),
                                  tables.daily_stats(spark, root))
 
 
 def duplicate_event_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Event keys seen in several rows, with how many distinct versions."""
     _prep(spark)
     return quality.duplicate_event_keys(tables.play_events(spark, root))
 
 
 def stats_event_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Media-days present in only one of daily statistics and play events."""
     _prep(spark)
     return quality.stats_event_coverage(tables.daily_stats(spark, root),
                                         tables.play_events(spark, root))
 
 
 def watch_time_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """API daily watch hours against hours summed from play events."""
     _prep(spark)
     return quality.watch_time_reconciliation(tables.daily_stats(spark, root),
                                              tables.play_events(spark, root),
@@ -270,27 +312,32 @@ def watch_time_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def play_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """API daily plays against play events received."""
     _prep(spark)
     return quality.play_count_reconciliation(tables.daily_stats(spark, root),
                                              tables.play_events(spark, root))
 
 
 def media_title_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Media whose metadata carries more than one title, with every title seen."""
     _prep(spark)
     return quality.media_title_changes(tables.media_meta(spark, root))
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per media and day, exact for small groups."""
     _prep(spark)
     return approx.approx_daily_visitors(tables.play_events(spark, root))
 
 
 def approx_watch_share_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of share watched per media."""
     _prep(spark)
     return approx.approx_watch_share_quantiles(tables.play_events(spark, root))
 
 
 def approx_top_embed_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Embed pages carrying at least a tenth of their media's plays."""
     _prep(spark)
     return approx.approx_top_embed_urls(tables.play_events(spark, root))
 
@@ -298,47 +345,56 @@ def approx_top_embed_urls(spark: SparkSession, root: str) -> DataFrame:
 # --- cursor and staged responses ------------------------------------------
 
 def next_day_string(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored cursor text with its status and the next start day."""
     _prep(spark)
     return cursor.next_day_string(tables.ingest_cursor(spark, root))
 
 
 def next_start_date(spark: SparkSession, root: str) -> DataFrame:
+    """First day of the next ingest window from the latest cursor, or the default."""
     _prep(spark)
     return cursor.next_start_date(tables.ingest_cursor(spark, root))
 
 
 def ingest_window(spark: SparkSession, root: str) -> DataFrame:
+    """Inclusive window of the next run up to the run date; empty when up to date."""
     _prep(spark)
     return cursor.ingest_window(tables.ingest_cursor(spark, root), RUN_DATE)
 
 
 def plan_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata, statistics and events requests for every tracked media."""
     _prep(spark)
     window = cursor.ingest_window(tables.ingest_cursor(spark, root), RUN_DATE)
     return cursor.plan_requests(tables.tracked_media(spark, root), window)
 
 
 def commit_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: requests, failures, and the cursor day it commits if all succeeded."""
     _prep(spark)
     return cursor.commit_cursor(tables.api_responses(spark, root))
 
 
 def concat_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event record of every fetched events page."""
     _prep(spark)
     return responses.concat_event_pages(tables.api_responses(spark, root))
 
 
 def response_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day record of every statistics response, extra fields named."""
     _prep(spark)
     return responses.response_records(tables.api_responses(spark, root))
 
 
 def window_edge_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event records dated outside the window their run requested."""
     _prep(spark)
     return responses.window_edge_events(tables.api_responses(spark, root))
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The request path and query string of every fetched page."""
     _prep(spark)
     return responses.request_urls(tables.api_responses(spark, root))
 
@@ -376,24 +432,28 @@ def ingest_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_media(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every staged run's metadata into a raw tree; return the final landed objects."""
     from playlens.plans import ingest
     _, raw_root, _, _ = _replay(spark, root, "land-media")
     return ingest.landed_media(spark, raw_root)
 
 
 def land_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every staged run's daily statistics into a raw tree; return the final landed days."""
     from playlens.plans import ingest
     _, raw_root, _, _ = _replay(spark, root, "land-stats")
     return ingest.landed_stats(spark, raw_root)
 
 
 def land_events(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every staged run's event pages into a raw tree; return the final landed events."""
     from playlens.plans import ingest
     _, raw_root, _, _ = _replay(spark, root, "land-events")
     return ingest.landed_events(spark, raw_root)
 
 
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per media and dataset over all runs: requests, failures, records, partitions."""
     from playlens.operators.responses import dedupe_pages, landed_records
     from playlens.plans import ingest
     _prep(spark)
@@ -418,6 +478,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the raw datasets and the four gold tables as built."""
     from playlens.plans.refresh import table_row_counts as counts
     _prep(spark)
     return counts(_raw_tables(spark, root))
