@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 import sys
 
@@ -202,3 +203,23 @@ def test_unknown_payload_fields_are_kept(spark, scratch):
     _run(spark, scratch, fake, ["m1"])
     text = spark.read.text(f"{scratch}/raw/events").first()["value"]
     assert json.loads(text)["player_version"] == "9"
+
+
+def test_backfill_lands_range_without_rewinding_cursor(spark, scratch):
+    tracked = spark.createDataFrame([("m1",)], "media_id string")
+    fake = FakeApi({"m1": _events("m1", 3, "2026-03-02")})
+    newer = _cursor(spark, [(dt.datetime(2026, 3, 9, 8), "2026-03-08")])
+    audit = ingest.backfill(spark, tracked, newer, lambda: fake, "2026-03-01", "2026-03-03",
+                            f"{scratch}/raw", f"{scratch}/staged", f"{scratch}/cursor",
+                            sleep=lambda s: None).collect()
+    assert {r["dataset"] for r in audit} == {"metadata", "stats_by_date", "events"}
+    assert ingest.landed_events(spark, f"{scratch}/raw").count() == 3
+    assert not os.path.exists(f"{scratch}/cursor") or \
+        spark.read.parquet(f"{scratch}/cursor").count() == 0
+
+    older = _cursor(spark, [(dt.datetime(2026, 2, 20, 8), "2026-02-19")])
+    ingest.backfill(spark, tracked, older, lambda: fake, "2026-03-01", "2026-03-03",
+                    f"{scratch}/raw2", f"{scratch}/staged2", f"{scratch}/cursor2",
+                    sleep=lambda s: None).collect()
+    assert [r["last_date"] for r in spark.read.parquet(f"{scratch}/cursor2").collect()] == \
+        ["2026-03-03"]
