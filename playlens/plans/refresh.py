@@ -64,3 +64,22 @@ def table_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     frames = {name: raw[name] for name in RAW_NAMES}
     frames.update(built)
     return row_counts(frames)
+
+
+def refresh_from_raw(spark: SparkSession, raw_root: str, gold_root: str, staging_root: str,
+                     layout: str = "auto") -> DataFrame:
+    """Rebuild the gold tables from the landed raw trees under ``raw_root``.
+
+    The three trees are read with their declared schemas (in either file
+    layout, or the one given), staged once as Parquet under
+    ``staging_root``, and the four tables are written under ``gold_root``.
+    """
+    from playlens.sources import raw as raw_trees
+
+    raw = {
+        "media_meta": raw_trees.raw_media_scan(spark, raw_root, layout=layout),
+        "daily_stats": raw_trees.raw_stats_scan(spark, raw_root, layout=layout),
+        "play_events": raw_trees.raw_events_scan(spark, raw_root, layout=layout)
+        .drop("date"),
+    }
+    return refresh_gold(spark, raw, gold_root, staging_root=staging_root)

@@ -223,3 +223,23 @@ def test_backfill_lands_range_without_rewinding_cursor(spark, scratch):
                     sleep=lambda s: None).collect()
     assert [r["last_date"] for r in spark.read.parquet(f"{scratch}/cursor2").collect()] == \
         ["2026-03-03"]
+
+
+def test_pipeline_fetch_land_refresh_serve(spark, scratch):
+    from playlens.plans import serving
+    from playlens.plans.refresh import refresh_from_raw
+    fake = FakeApi({"m1": _events("m1", 130), "m2": _events("m2", 4, "2026-03-07")})
+    _run(spark, scratch, fake, ["m1", "m2"])
+    counts = {r[0]: r[1] for r in refresh_from_raw(
+        spark, f"{scratch}/raw", f"{scratch}/gold", f"{scratch}/staging",
+        layout="lines").collect()}
+    assert counts == {"media_meta": 2, "daily_stats": 2, "play_events": 134, "dim_media": 2,
+                      "dim_visitor": 7, "fact_visitor_events": 134,
+                      "fact_media_engagement_daily": 2}
+    names = serving.register_views(spark, f"{scratch}/gold", database="pipeline_test",
+                                   location=f"{scratch}/db")
+    summary = spark.sql("SELECT d.channel, sum(f.play_count_daily) AS plays "
+                        "FROM pipeline_test.fact_media_engagement_daily f "
+                        "JOIN pipeline_test.dim_media d USING (media_id) GROUP BY d.channel")
+    assert [tuple(r) for r in summary.collect()] == [("Facebook", 4)]
+    assert len(names) == 4
