@@ -243,3 +243,19 @@ def test_pipeline_fetch_land_refresh_serve(spark, scratch):
                         "JOIN pipeline_test.dim_media d USING (media_id) GROUP BY d.channel")
     assert [tuple(r) for r in summary.collect()] == [("Facebook", 4)]
     assert len(names) == 4
+
+
+def test_two_landings_equal_one(spark, scratch, odd_dir):
+    from playlens.sources import tables
+    staged = tables.api_responses(spark, odd_dir)
+    cut = staged.select(F.percentile_approx("run_at", 0.5)).first()[0]
+    ingest.land_runs(spark, staged.where(F.col("run_at") <= cut), f"{scratch}/two")
+    ingest.land_runs(spark, staged.where(F.col("run_at") > cut), f"{scratch}/two")
+    ingest.land_runs(spark, staged, f"{scratch}/one")
+    for reader in (ingest.landed_events, ingest.landed_stats, ingest.landed_media):
+        a = sorted(map(repr, reader(spark, f"{scratch}/two").collect()))
+        b = sorted(map(repr, reader(spark, f"{scratch}/one").collect()))
+        assert a == b
+    inv_a = ingest.landed_inventory(spark, f"{scratch}/two").collect()
+    inv_b = ingest.landed_inventory(spark, f"{scratch}/one").collect()
+    assert sorted(map(repr, inv_a)) == sorted(map(repr, inv_b))
