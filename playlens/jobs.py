@@ -531,3 +531,18 @@ def channel_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     _prep(spark)
     return audience.channel_audience_overlap(tables.play_events(spark, root),
                                              _media(spark, root))
+
+
+def visitor_frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors by how many times they played, for frequency caps."""
+    _prep(spark)
+    return visitors.visitor_frequency_distribution(tables.play_events(spark, root))
+
+
+def media_launch_week(spark: SparkSession, root: str) -> DataFrame:
+    """Each media's plays, visitors and mean share watched in its first week after upload."""
+    _prep(spark)
+    media = gold.media_records(tables.media_meta(spark, root))
+    from playlens.functions import classify_channel as rule
+    return channels.media_launch_week(tables.play_events(spark, root),
+                                      media.withColumn("channel", rule("title")))

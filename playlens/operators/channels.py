@@ -176,3 +176,29 @@ __all__ = [
     "media_performance_summary", "play_rate", "rolling_7day_play_rate", "stats_with_channel",
     "top_media_by_watch_time", "watched_share_histogram", "weekly_channel_plays",
 ]
+
+
+def media_launch_week(play_events: DataFrame, media: DataFrame, days: int = 7) -> DataFrame:
+    """Each media's first ``days`` days after upload: plays, visitors, mean share.
+
+    The upload day is the UTC day of created_at; a play counts when its
+    event day lies from the upload day to ``days - 1`` days later. Media
+    without a readable creation time are left out; media without plays in
+    the period report 0.
+    """
+    launched = (media.where(F.col("created_at").isNotNull())
+                .select("media_id", "title", "channel",
+                        F.to_date("created_at").alias("upload_day")))
+    ev = (play_events.select("media_id", "visitor_key", "percent_viewed",
+                             parse_day("received_at").alias("_day"))
+          .join(launched.select("media_id", "upload_day"), "media_id", "inner")
+          .where(F.col("_day").between(F.col("upload_day"),
+                                       F.date_add("upload_day", days - 1))))
+    per = (ev.groupBy("media_id")
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.count_distinct("visitor_key").alias("visitors"),
+                F.avg("percent_viewed").alias("avg_watched")))
+    return (launched.join(per, "media_id", "left")
+            .select("media_id", "title", "channel", "upload_day",
+                    F.coalesce("events", F.lit(0)).alias("events"),
+                    F.coalesce("visitors", F.lit(0)).alias("visitors"), "avg_watched"))

@@ -183,3 +183,16 @@ def visitor_ip_components(play_events: DataFrame, checkpoint: bool = True) -> Da
     return (labels.join(sizes, "label").join(ips, "label")
             .select("visitor_key", F.col("label").alias("component_id"),
                     "component_visitors", "component_ips"))
+
+
+def visitor_frequency_distribution(play_events: DataFrame) -> DataFrame:
+    """How many visitors played 1, 2, 3, ... times, with their plays.
+
+    The frequency curve that ad frequency caps are set from. Plays are
+    reduced to one count per visitor (a partial aggregate) before the
+    second grouping, so a crawler key is one row.
+    """
+    per = (play_events.where(F.col("visitor_key").isNotNull())
+           .groupBy("visitor_key").agg(F.count(F.lit(1)).alias("plays")))
+    return (per.groupBy("plays")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("plays").alias("events")))
