@@ -108,10 +108,9 @@ def visitor_sessions(play_events: DataFrame, gap_minutes: int = 30) -> DataFrame
     Time is cut into buckets one gap wide. Two plays in one bucket are less
     than a gap apart, so a session can only start at the first play of a
     bucket, and only if the previous bucket is empty or ended more than a
-    gap earlier. Starts are found with an equi-join of each bucket to the
-    one before it; a running max over a visitor's buckets (at most one row
-    per bucket of the time span) labels sessions; plays then aggregate per
-    session.
+    gap earlier. One window over a visitor's buckets (at most one row per
+    bucket of the time span) finds the starts from the previous bucket and
+    labels sessions with a running max; plays then aggregate per session.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     plays = (play_events
@@ -121,16 +120,16 @@ def visitor_sessions(play_events: DataFrame, gap_minutes: int = 30) -> DataFrame
              .withColumn("_bucket", F.floor(F.unix_micros("_ts") / F.lit(gap_us))))
     buckets = (plays.groupBy("visitor_key", "_bucket")
                .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
-    prev = buckets.select("visitor_key", (F.col("_bucket") + 1).alias("_bucket"),
-                          F.col("_last").alias("_prev_last"))
-    starts = (buckets.join(prev, ["visitor_key", "_bucket"], "left")
-              .withColumn("_is_start",
-                          F.col("_prev_last").isNull()
-                          | ((F.unix_micros("_first") - F.unix_micros("_prev_last")) > gap_us)))
-    w = (Window.partitionBy("visitor_key").orderBy("_bucket")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_bucket = Window.partitionBy("visitor_key").orderBy("_bucket")
+    prev_bucket = F.lag("_bucket").over(by_bucket)
+    prev_last = F.lag("_last").over(by_bucket)
+    starts = buckets.withColumn(
+        "_is_start",
+        prev_bucket.isNull() | (prev_bucket != F.col("_bucket") - 1)
+        | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap_us))
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     labels = starts.select("visitor_key", "_bucket",
-                           F.max(F.when(F.col("_is_start"), F.col("_bucket"))).over(w)
+                           F.max(F.when(F.col("_is_start"), F.col("_bucket"))).over(running)
                            .alias("_session"))
     return (plays.join(labels, ["visitor_key", "_bucket"])
             .groupBy("visitor_key", "_session")

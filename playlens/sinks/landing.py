@@ -21,6 +21,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampType)
 
 PARTITION_COLS = ["media_id", "date"]
+DATASETS = ("metadata", "stats_by_date", "events")
 LOG_DIR = "_landing_log"
 LOG_SCHEMA = StructType([
     StructField("dataset", StringType()),
@@ -100,7 +101,7 @@ def land_records(spark: SparkSession, records: DataFrame, root: str,
         final = final.join(owners, newer, "left_anti")
     final = final.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for dataset in [r[0] for r in final.select("dataset").distinct().collect()]:
+        for dataset in DATASETS:
             part = (final.where(F.col("dataset") == dataset)
                     .select("payload", *PARTITION_COLS)
                     .hint("rebalance", *PARTITION_COLS))
