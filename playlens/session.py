@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Times are UTC throughout; adaptive execution
 # re-plans joins from runtime sizes and splits skewed shuffle partitions.
+# Partition-scoped overwrites set their mode on each write, not here, so a
+# caller's own writes in the same session keep their behaviour.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
