@@ -12,7 +12,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from playlens.functions import landing_day, parse_day, parse_instant
 
