@@ -39,13 +39,15 @@ def dedupe_pages(responses: DataFrame) -> DataFrame:
     """One row per fetched page of a run; a page fetched twice counts once.
 
     Repeated fetches carry the same body; the one with the smallest
-    response_id is kept. The smallest id per page is a hash aggregate over
-    keys and ids only, and the pages are matched back to it with a
-    semi-join, so bodies are never sorted or aggregated.
+    response_id is kept, so the choice is deterministic. A single
+    ``min_by`` aggregate on the page key reads the responses once and
+    shuffles each body once (measured faster than matching the smallest
+    ids back with a semi-join, which reads the responses twice).
     """
-    first = (responses.groupBy(*PAGE_KEY)
-             .agg(F.min("response_id").alias("response_id")))
-    return responses.join(first, [*PAGE_KEY, "response_id"], "left_semi")
+    cols = [c for c in responses.columns if c not in PAGE_KEY]
+    kept = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("response_id"))
+    return (responses.groupBy(*PAGE_KEY).agg(kept.alias("_r"))
+            .select(*PAGE_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
 def with_page_status(pages: DataFrame) -> DataFrame:
