@@ -155,6 +155,9 @@ def visitor_ip_components(play_events: DataFrame, checkpoint: bool = True) -> Da
              .where(F.col("visitor_key").isNotNull() & F.col("ip").isNotNull())
              .distinct())
     if checkpoint:
+        from playlens.session import checkpoint_root
+
+        checkpoint_root(play_events.sparkSession)
         edges = edges.checkpoint()
     labels = edges.select("visitor_key").distinct().withColumn("label", F.col("visitor_key"))
     while True:

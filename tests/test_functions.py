@@ -90,3 +90,17 @@ def test_classify_channel_rules(spark):
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     got = {r["t"]: r["c"] for r in df.select("t", classify_channel("t").alias("c")).collect()}
     assert got == titles
+
+
+def test_path_and_json_helpers(spark):
+    from playlens.functions import extract_path_value, json_serialize, json_records
+    df = spark.createDataFrame(
+        [("file:/t/stats_by_date/media_id=0012/date=None/part-0.json",), ("/t/other/x.json",)],
+        "p string")
+    got = [r[0] for r in df.select(extract_path_value(F.col("p"), "media_id")).collect()]
+    assert got == ["0012", ""]
+    row = spark.createDataFrame([(1, None)], "a int, b string").select(
+        json_serialize("a", "b").alias("j")).first()
+    assert row["j"] == '{"a":1,"b":null}'
+    arr = spark.createDataFrame([('[{"x": 1, "extra": {"y": 2}}, {"x": 2}]',)], "b string")
+    assert arr.select(F.size(json_records(F.col("b")))).first()[0] == 2
