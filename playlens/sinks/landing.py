@@ -14,6 +14,8 @@ payloads themselves stay exactly as the API sent them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +89,10 @@ def land_records(spark: SparkSession, records: DataFrame, root: str,
     left alone, for callers that may see runs out of order.
 
     The resolved records are kept for the three dataset writes (a lost
-    executor's blocks are recomputed from the staged responses). Each write
-    is rebalanced on the partition columns, so adaptive execution writes
-    about one file per small partition and splits a hot media-day across
-    several tasks.
+    executor's blocks are recomputed from the staged responses), which run
+    as concurrent jobs. Each write is rebalanced on the partition columns,
+    so adaptive execution writes about one file per small partition and
+    splits a hot media-day across several tasks.
     """
     final = latest_run_records(records)
     if keep_newer:
@@ -101,11 +103,14 @@ def land_records(spark: SparkSession, records: DataFrame, root: str,
         final = final.join(owners, newer, "left_anti")
     final = final.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for dataset in DATASETS:
+        def write(dataset: str) -> None:
             part = (final.where(F.col("dataset") == dataset)
                     .select("payload", *PARTITION_COLS)
                     .hint("rebalance", *PARTITION_COLS))
             overwrite_partitions(part, dataset_path(root, dataset))
+
+        with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+            list(pool.map(write, DATASETS))
         log = (final.groupBy("dataset", "media_id", "date", "run_at")
                .agg(F.count(F.lit(1)).alias("records")))
         log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG_DIR}")
