@@ -6,10 +6,15 @@ returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import decontamination, line_dedup, quality_rules, sharding, toxicity
+from playlens.llm import (
+    decontamination, language, line_dedup, near_duplicates, neural_lm, quality_rules, sharding,
+    surrogates, tokens, toxicity,
+)
 from playlens.llm.common import in_fold, read_table
 
 
@@ -58,3 +63,44 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"),
                        "failed")
+
+
+def tokenize_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = tokens.load_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    coded = tokens.encode(read_table(spark, root, "documents"), ranks)
+    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                        F.sha2(tokens.little_endian("tokens"), 256).alias("ids_sha256"),
+                        F.sha2(tokens.decoder(spark, ranks)("tokens"), 256).alias("decoded_sha256"))
+
+
+def classify_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document and how many links its text has."""
+    found = near_duplicates.classes(read_table(spark, root, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
+
+
+def identify_languages(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Language of every document, learned from labels outside the held-out quarter."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(~in_fold("doc_id", 4)), tokens.load_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", in_fold("doc_id", 4).alias("held_out"), "lang_pred", "score")
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = neural_lm.fit(docs.where(~in_fold("doc_id", 7)))
+    return neural_lm.score(docs, model).select(
+        "doc_id", in_fold("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def replace_personal_data(spark: SparkSession, root: str, key: str = "rotate this key for every release") -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    done = surrogates.replace_personal_data(docs, key)
+    return done.select("doc_id", F.size("entities").alias("n_entities"), "text", "entities")

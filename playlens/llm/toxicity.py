@@ -9,6 +9,7 @@ that into a probability. Lexicon and model are learned from labelled rows.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -86,13 +87,14 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, floa
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: int = 1_000,
-        min_share: float = 0.03) -> Model:
+        min_share: float = 0.1) -> Model:
     """Learns a model from labelled documents.
 
     labels: doc_id and toxic (0 or 1); rows with nulls are left out. At most
     ``max_rows`` labelled documents are used, picked by a hash of their id.
-    A lexicon word occurs in at least ``min_share`` of the toxic ones and far
-    more often there than elsewhere. Without toxic rows the lexicon is empty.
+    A lexicon word occurs in at least ``min_share`` of the toxic ones, far more
+    often there than elsewhere, and in more of them than chance would put any
+    word of the vocabulary. Without toxic rows the lexicon is empty.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -114,7 +116,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: i
     if not n_toxic:
         return Model({}, (-5.0, 0.0, 0.0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    lexicon = (counts.where(F.col("toxic") >= max(3, min_share * n_toxic)).where("length(word) > 2")
+    # How often one word in a vocabulary of a million falls on toxic documents only.
+    by_chance = math.log(1e6) / -math.log(n_toxic / (n_toxic + n_clean + 1))
+    lexicon = (counts.where(F.col("toxic") >= max(by_chance, min_share * n_toxic)).where("length(word) > 2")
                .select("word", weight.alias("weight")).where("weight > 2").orderBy(F.desc("weight"), "word").limit(max_words))
     model = Model({r.word: r.weight for r in lexicon.collect()}, (0.0, 0.0, 0.0))
     seen = rows.select(measured(model)("text").alias("x"), "toxic").select("x.*", "toxic").toPandas()
