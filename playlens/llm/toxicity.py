@@ -2,7 +2,7 @@
 
 Texts are folded first: case, look-alike letters and digits that stand for
 letters become plain letters. An Aho-Corasick automaton then finds all lexicon
-words in one pass. Hits inside exception phrases don't count, the summed
+stems in one pass. Hits inside exception phrases don't count, the summed
 weights are set against the text's length, and a small logistic model turns
 that into a probability. Lexicon and model are learned from labelled rows.
 """
@@ -31,6 +31,10 @@ LOOK_ALIKES = {
 }
 _FOLD = str.maketrans(LOOK_ALIKES | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 _WORD = re.compile(r"[^\W\d_]+")
+#: Letters of a stem. Words that begin alike share a stem, whatever their endings.
+STEMS = range(4, 8)
+#: A stem's least log-odds between toxic and other documents.
+MIN_WEIGHT = 3
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish")
 
@@ -43,9 +47,14 @@ def fold(text: str) -> str:
     return low.translate(_FOLD)
 
 
+def stems(text: str | None) -> set[str]:
+    """The beginnings of all words of at least four letters."""
+    return {w[:n] for w in set(_WORD.findall(fold(text or ""))) for n in STEMS if n <= len(w)}
+
+
 @dataclass(frozen=True)
 class Model:
-    """Lexicon weights, harmless phrases and the logistic coefficients."""
+    """Lexicon stems and weights, harmless phrases and the logistic coefficients."""
 
     weights: dict[str, float]
     coefficients: tuple[float, float, float]
@@ -53,8 +62,8 @@ class Model:
 
     def matcher(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for word, weight in self.weights.items():
-            automaton.add_word(word, (len(word), weight))
+        for stem, weight in self.weights.items():
+            automaton.add_word(stem, (len(stem), weight))
         for phrase in self.exceptions:
             automaton.add_word(phrase, (len(phrase), None))
         automaton.make_automaton()
@@ -62,39 +71,43 @@ class Model:
 
 
 def features(text: str | None, matcher: ahocorasick.Automaton) -> tuple[float, float]:
-    """Summed weight of the lexicon words found, and that weight per length."""
+    """Summed weight of the lexicon stems that words begin with, and that weight per length."""
     if not text or not len(matcher):
         return 0.0, 0.0
     folded, hits, harmless = fold(text), [], []
     for end, (size, weight) in matcher.iter(folded):
         start = end - size + 1
-        # Signs such as "$" fold to letters, so word ends are judged on the text itself.
-        if (start == 0 or not text[start - 1].isalnum()) and (end + 1 == len(text) or not text[end + 1].isalnum()):
+        # Signs such as "$" fold to letters, so a word's start is judged on the text itself.
+        if start == 0 or not text[start - 1].isalnum():
             (harmless if weight is None else hits).append((start, end, weight))
     total = sum(w for a, b, w in hits if not any(c <= a and b <= d for c, d, _ in harmless))
     return total, total / (1 + len(text) / 1000)
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float, float]:
-    """Logistic regression by Newton steps; a base rate when labels don't vary."""
+    """Logistic regression by Newton steps on features that may only raise the score."""
     x = np.column_stack([np.ones(len(x)), np.log1p(x)])
-    w = np.zeros(3)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(3)
-        w = w - np.linalg.solve(hessian, x.T @ (p - y) + ridge * w)
-    return float(w[0]), max(0.0, float(w[1])), max(0.0, float(w[2]))
-
-
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: int = 1_000,
-        min_share: float = 0.1) -> Model:
+    used = [0, 1, 2]
+    while True:
+        own, w = x[:, used], np.zeros(len(used))
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(own @ w, -30, 30)))
+            hessian = (own * (p * (1 - p))[:, None]).T @ own + ridge * np.eye(len(used))
+            w = w - np.linalg.solve(hessian, own.T @ (p - y) + ridge * w)
+        if min(w[1:], default=0) >= 0:
+            return tuple(float(w[used.index(i)]) if i in used else 0.0 for i in range(3))
+        del used[1 + int(w[1:].argmin())]
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_stems: int = 1_000,
+        min_share: float = 0.03) -> Model:
     """Learns a model from labelled documents.
 
     labels: doc_id and toxic (0 or 1); rows with nulls are left out. At most
     ``max_rows`` labelled documents are used, picked by a hash of their id.
-    A lexicon word occurs in at least ``min_share`` of the toxic ones, far more
+    A lexicon stem occurs in at least ``min_share`` of the toxic ones, far more
     often there than elsewhere, and in more of them than chance would put any
-    word of the vocabulary. Without toxic rows the lexicon is empty.
+    of a million stems. Without toxic rows the lexicon is empty.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -105,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: i
         seen: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                seen[toxic > 0].update(["", *set(_WORD.findall(fold(text or "")))])
+                seen[toxic > 0].update(["", *stems(text)])
         words = list(seen[0] | seen[1])
         yield pa.record_batch([pa.array(words, pa.string()), *(pa.array([s[w] for w in words], pa.int64()) for s in seen)],
                               names=["word", "clean", "toxic"])
@@ -116,11 +129,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: i
     if not n_toxic:
         return Model({}, (-5.0, 0.0, 0.0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    # How often one word in a vocabulary of a million falls on toxic documents only.
     by_chance = math.log(1e6) / -math.log(n_toxic / (n_toxic + n_clean + 1))
-    lexicon = (counts.where(F.col("toxic") >= max(by_chance, min_share * n_toxic)).where("length(word) > 2")
-               .select("word", weight.alias("weight")).where("weight > 2").orderBy(F.desc("weight"), "word").limit(max_words))
-    model = Model({r.word: r.weight for r in lexicon.collect()}, (0.0, 0.0, 0.0))
+    found = (counts.where((F.col("toxic") >= max(by_chance, min_share * n_toxic)) & (F.col("word") != ""))
+             .select("word", weight.alias("weight")).where(f"weight > {MIN_WEIGHT}")
+             .orderBy(F.desc("weight"), "word").limit(len(STEMS) * max_stems))
+    weights = {r.word: r.weight for r in found.collect()}
+    # A stem stands for all longer ones that begin with it.
+    shortest = {w: x for w, x in weights.items() if not any(w[:n] in weights for n in STEMS if n < len(w))}
+    model = Model(shortest, (0.0, 0.0, 0.0))
     seen = rows.select(measured(model)("text").alias("x"), "toxic").select("x.*", "toxic").toPandas()
     return Model(model.weights, _fit(seen[["total", "density"]].to_numpy(), (seen["toxic"] > 0).to_numpy(float)))
 
