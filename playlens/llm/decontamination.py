@@ -56,7 +56,7 @@ def fingerprints(words: list[bytes], short: list[int]) -> Iterator[tuple[int, in
 
 
 def _found(words: list[bytes], short: list[int], wanted: np.ndarray | None) -> Iterator[tuple]:
-    text = lambda part: [w.decode() for w in part]
+    text = lambda part: [w.decode() for w in part]
     for span, size, at, grams in fingerprints(words, short):
         if wanted is not None:
             keep = wanted[grams % np.uint64(FILTER_SLOTS)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.common import NO_ID, lower_ascii
+from playlens.session import checkpoint_root
 
 
 def line_key(line: Column) -> Column:
@@ -23,6 +24,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     and rows without one as a single document after all others. Every row and
     all other columns are returned.
     """
+    checkpoint_root(docs.sparkSession)
     own = F.coalesce("doc_id", F.lit(NO_ID))
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumns({"_id": own, "_text": F.xxhash64("text")})
@@ -35,7 +37,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     # which needs no distinct count.
     shared = (F.min("_id") != F.max("_id")) if min_docs == 2 else (F.count_distinct("_id") >= min_docs)
     repeated = (keyed.groupBy("_a", "_b").agg(F.min("_id").alias("_keeper"), shared.alias("_shared"))
-                .where("_shared").drop("_shared"))
+                # Read back, it is a plain join side, and Spark can split the rows of a frequent line.
+                .where("_shared").drop("_shared").checkpoint())
     dropped = (keyed.join(repeated, ["_a", "_b"]).where("_id != _keeper")
                .groupBy("_id", "_text").agg(F.collect_set("_pos").alias("_drop")))
     drop = F.coalesce("_drop", F.array().cast("array<int>"))

@@ -76,7 +76,7 @@ def _surrogate(key: str) -> Column:
     """The replacement of ``same``, of the same kind, length and script."""
     def each(digit: str, letter: str) -> Column:
         def one(c: Column, i: Column) -> Column:
-            pick = lambda letters: F.substring(F.lit(letters), _draw(key, i.cast("string"), below=len(letters)) + 1, F.lit(1))
+            pick = lambda letters: F.substring(F.lit(letters), _draw(key, i.cast("string"), below=len(letters)) + 1, F.lit(1))
             return F.when(c.rlike("[0-9]"), pick(digit)).when(c.rlike(r"\p{L}"), pick(letter)).otherwise(c)
         return F.array_join(F.transform(F.split("same", ""), one), "")
 

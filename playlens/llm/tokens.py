@@ -10,24 +10,29 @@ by the block, whatever the corpus holds.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Cuts a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block ends after so many distinct words or characters of text.
-BLOCK_WORDS, BLOCK_CHARS = 300_000, 24_000_000
+BLOCK_WORDS, BLOCK_CHARS = 300_000, 16_000_000
 #: Into so many parts a block's word list is dealt, by a hash of the word.
 PARTS = 64
 #: Words an encoding task remembers before it starts afresh.
 MEMORY = 1_000_000
+#: Marks the rows of documents, and the one with the places of a block's words.
+DOCUMENT, ORDER = -1, -2
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -36,20 +41,31 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _pack(**columns: pa.Array) -> bytes:
-    table = pa.record_batch(list(columns.values()), names=list(columns))
+def _pack(values: pa.Array) -> bytes:
+    table = pa.record_batch([values], names=["x"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
+def _unpack(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch().column(0)
+
+
+def _pack_places(places: list[int]) -> bytes:
+    """Lowest bytes first, then the next: the high ones are nearly all zero."""
+    planes = np.array(places, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.ZstdCompressor().compress(planes.tobytes())
+
+
+def _unpack_places(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: a row for each document, and one for each part of its word list (part >= 0)."""
+    """Per block a row for each document, its distinct words in parts (part >= 0) and their places (ORDER)."""
     from pyspark import TaskContext
 
     cut = regex.compile(PATTERN).findall
@@ -60,21 +76,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _ROW.types, strict=True)], schema=_ROW)
 
     def word_list() -> Iterator[pa.RecordBatch]:
-        words = pa.array(index, pa.string())
-        parts = np.fromiter((zlib.crc32(w.encode()) % PARTS for w in index), np.int64, len(index))
+        words = sorted(index)  # neighbours that begin alike take less room
+        parts = np.fromiter((zlib.crc32(w.encode()) % PARTS for w in words), np.int64, len(words))
         order = np.argsort(parts, kind="stable")
         ends = np.searchsorted(parts[order], np.arange(PARTS + 1))
+        yield rows([(block, ORDER, None, _pack_places([index[words[i]] for i in order]))])
         for p in range(PARTS):
-            at = order[ends[p]:ends[p + 1]]
-            if len(at):
-                yield rows([(block, p, None, _pack(at=pa.array(at, pa.int32()), word=words.take(pa.array(at))))])
+            if ends[p] < ends[p + 1]:
+                yield rows([(block, p, None, _pack(pa.array([words[i] for i in order[ends[p]:ends[p + 1]]], pa.string())))])
 
     for batch in batches:
         docs = []
         for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             words = cut(text or "")
             places = [index.setdefault(w, len(index)) for w in words]
-            docs.append((block, -1, doc, _pack(at=pa.array(places, pa.int32()))))
+            docs.append((block, DOCUMENT, doc, _pack_places(places)))
             chars += len(text or "")
             if len(index) > BLOCK_WORDS or chars > BLOCK_CHARS:
                 yield rows(docs)
@@ -95,6 +111,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
+    kind = pa.uint16() if max(ranks.values()) < 1 << 16 else pa.int32()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both uses below read this one shuffle; Spark finds the equal plans.
     blocks = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, _COLUMNS)
@@ -110,26 +127,26 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             out = []
             for data in batch.column("data").to_pylist():
-                words = _unpack(data)
                 if len(known) > MEMORY:
                     known.clear()
-                ids = [known.get(w) or known.setdefault(w, coder.encode_ordinary(w)) for w in words.column("word").to_pylist()]
-                out.append(_pack(at=words.column("at"), ids=pa.array(ids, pa.list_(pa.int32()))))
+                ids = [known.get(w) or known.setdefault(w, coder.encode_ordinary(w)) for w in _unpack(data).to_pylist()]
+                out.append(_pack(pa.array(ids, pa.list_(kind))))
             yield batch.set_column(3, "data", pa.array(out, pa.binary()))
 
     def put_back(own: pa.Table, lists: pa.Table) -> pa.Table:
-        parts = [_unpack(x) for x in lists.column("data").to_pylist()]
+        rows = list(zip(*(own.column(c).to_pylist() for c in ("part", "doc_id", "data")), strict=True))
         ids, sizes = np.empty(0, np.int32), np.empty(0, np.int64)
-        if parts:
-            at = np.concatenate([p.column("at").to_numpy() for p in parts])
-            coded = pa.concat_arrays([p.column("ids") for p in parts]).take(pa.array(np.argsort(at)))
-            ids, sizes = coded.flatten().to_numpy(), np.diff(coded.offsets.to_numpy())
+        if len(lists):
+            order = next(_unpack_places(data) for part, _, data in rows if part == ORDER)
+            parts = sorted(zip(lists.column("part").to_pylist(), lists.column("data").to_pylist(), strict=True))
+            coded = pa.concat_arrays([_unpack(data) for _, data in parts]).take(pa.array(np.argsort(order)))
+            ids, sizes = coded.flatten().to_numpy().astype(np.int32), np.diff(coded.offsets.to_numpy())
         starts = np.cumsum(sizes) - sizes
         docs, flat = [], []
-        for part, doc, data in zip(*(own.column(c).to_pylist() for c in ("part", "doc_id", "data")), strict=True):
-            if part >= 0:
+        for part, doc, data in rows:
+            if part != DOCUMENT:
                 continue
-            at = _unpack(data).column("at").to_numpy()
+            at = _unpack_places(data)
             n = sizes[at]
             # Of each word, its first id's index, counted up over the word's ids.
             before = np.cumsum(n) - n
@@ -144,22 +161,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         put_back, "doc_id long, tokens array<int>")
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):  # noqa: ANN201
+def _decode(ids: np.ndarray, table: dict[int, bytes]) -> bytes:
+    return b"".join([table[i] for i in ids.tolist()])
+
+
+def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., Column]:
     """A column function from token ids to the text's bytes, by the table of token bytes."""
     shared = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
 
     @F.pandas_udf("binary")
-    def decode(tokens):  # noqa: ANN001, ANN202
-        table = shared.value
-        return tokens.map(lambda ids: b"".join([table[i] for i in ids.tolist()]))
+    def decode(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda ids: _decode(ids, shared.value))
 
     return decode
 
 
-def little_endian(tokens: str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("binary")
-    def packed(tokens):  # noqa: ANN001, ANN202
-        return tokens.map(lambda ids: np.asarray(ids, "<u4").tobytes())
+def digester(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., Column]:
+    """A column function from token ids to two SHA-256 digests.
+
+    ``ids`` is of the ids as little-endian unsigned 32-bit integers, ``decoded``
+    of the bytes they decode to.
+    """
+    shared = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
+
+    @F.pandas_udf("ids string, decoded string")
+    def digest(tokens: pd.Series) -> pd.DataFrame:
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        rows = [(sha(ids.astype("<u4").tobytes()), sha(_decode(ids, shared.value))) for ids in tokens]
+        return pd.DataFrame(rows, columns=["ids", "decoded"])
 
-    return packed(tokens)
+    return digest
