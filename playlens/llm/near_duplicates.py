@@ -25,6 +25,8 @@ from playlens.session import checkpoint_root
 #: Words of a shingle. Of 32 bands with 6 registers, at least one agrees for
 #: 99.99 % of the pairs with similarity 0.8, and for 2 % of those with 0.3.
 WORDS, BANDS, ROWS = 5, 32, 6
+#: Texts signed together, so that a step of the loop serves many of them.
+TOGETHER = 1024
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,49 +46,57 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     size = min(WORDS, len(words))
     out = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
-        out = mix((out + _GOLDEN) ^ hashes[i:len(words) - size + 1 + i])
+        out = (out ^ hashes[i:len(words) - size + 1 + i]) * _GOLDEN
+        out ^= out >> np.uint64(29)
     return np.unique(out, return_counts=True)
 
 
-def signature(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
-    """The earliest time in each register; equal weighted sets give equal signatures."""
-    best = np.full(registers, np.inf)
-    if not len(hashes):
-        return best
+def signatures(texts: list[tuple[np.ndarray, np.ndarray]], registers: int = BANDS * ROWS) -> np.ndarray:
+    """A row for each text with the earliest time in each register.
+
+    texts: hashes and weights. Equal weighted sets give equal rows, and a set
+    without elements gives infinite times.
+    """
+    hashes, weights = (np.concatenate([t[i] for t in texts]) for i in (0, 1))
+    doc = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
+    limit = (np.log(registers) + 2) / np.maximum(1, np.bincount(doc, weights, len(texts)))
     # Stratum 0 holds weights up to 1, stratum k those from 2^(k-1) to 2^k.
     own = np.ceil(np.log2(weights)).astype(np.int64) + 1
     level = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-    seeds = mix(np.repeat(hashes, own) + level.astype(np.uint64) * _GOLDEN)
-    width, low = 2.0 ** np.maximum(level - 1, 0), np.where(level > 0, 2.0 ** (level - 1), 0)
-    limit, most = (np.log(registers) + 2) / weights.sum(), np.repeat(weights, own)
-    while True:
-        best[:] = np.inf
-        s, w, a, top, time = seeds, width, low, most, np.zeros(len(seeds))
-        while len(s):
-            s = mix(s + _GOLDEN)
-            time = time - np.log((s >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54) / (registers * w)
-            near = time <= limit
-            s, w, a, top, time = s[near], w[near], a[near], top[near], time[near]
-            point = mix(s ^ _GOLDEN)
-            seen = a + w * ((point >> np.uint64(32)).astype(float) * 2.0**-32) < top
-            np.minimum.at(best, ((point & np.uint64(0xFFFFFFFF)) % np.uint64(registers))[seen].astype(np.int64), time[seen])
-        if np.isfinite(best).all():
-            return best
-        limit *= 2
+    every = {"seed": mix(np.repeat(hashes, own) + level.astype(np.uint64) * _GOLDEN), "doc": np.repeat(doc, own),
+             "width": 2.0 ** np.maximum(level - 1, 0), "low": np.where(level > 0, 2.0 ** (level - 1), 0),
+             "weight": np.repeat(weights, own), "time": np.zeros(len(level))}
+    best = np.full((len(texts), registers), np.inf)
+    while len(every["seed"]):
+        x = every
+        while len(x["seed"]):
+            seed = mix(x["seed"] + _GOLDEN)
+            wait = -np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54)
+            x = x | {"seed": seed, "time": x["time"] + wait / (registers * x["width"])}
+            near = x["time"] <= limit[x["doc"]]
+            x = {k: v[near] for k, v in x.items()}
+            point = mix(x["seed"] ^ _GOLDEN)
+            seen = x["low"] + x["width"] * ((point >> np.uint64(32)).astype(float) * 2.0**-32) < x["weight"]
+            register = ((point & np.uint64(0xFFFFFFFF)) % np.uint64(registers)).astype(np.int64)
+            np.minimum.at(best.ravel(), (x["doc"] * registers + register)[seen], x["time"][seen])
+        # Texts with an empty register look further ahead; the points seen so far come again.
+        missing = ~np.isfinite(best).all(1)
+        limit[missing] *= 2
+        every = {k: v[missing[every["doc"]]] for k, v in every.items()}
+    return best
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = np.empty((batch.num_rows, BANDS), np.int64)
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            bits = signature(*shingles(text)).view(np.uint64).reshape(BANDS, ROWS)
-            value = np.zeros(BANDS, np.uint64)
+    for whole in batches:
+        for start in range(0, whole.num_rows, TOGETHER):
+            batch = whole.slice(start, TOGETHER)
+            bits = signatures([shingles(t) for t in batch.column("text").to_pylist()]).view(np.uint64)
+            value = np.zeros((batch.num_rows, BANDS), np.uint64)
             for r in range(ROWS):
-                value = mix((value + _GOLDEN) ^ bits[:, r])
-            out[i] = value.view(np.int64)
-        ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
-        bands = pa.ListArray.from_arrays(ends, pa.array(out.ravel()))
-        yield pa.record_batch([*batch.columns[:3], bands], names=["_doc", "_a", "_b", "bands"])
+                value = mix((value + _GOLDEN) ^ bits[:, r::ROWS])
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
+            bands = pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64).ravel()))
+            yield pa.record_batch([*batch.columns[:3], bands], names=["_doc", "_a", "_b", "bands"])
 
 
 def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
