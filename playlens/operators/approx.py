@@ -1,6 +1,6 @@
 """Approximate audience statistics with Spark's mergeable sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
+``theta_sketch_agg`` (distinct counts) and ``percentile_approx``
 (Greenwald-Khanna summaries) both merge partial sketches across partitions,
 so no exact distinct set or sorted group is ever built.
 """
@@ -12,39 +12,20 @@ from pyspark.sql import functions as F
 
 from playlens.functions import parse_day
 
-# Relative standard deviation of the distinct-count sketch: 1%, so the
-# required 5% bound sits at five standard deviations.
-DISTINCT_RSD = 0.01
+# log2 of the values a distinct-count sketch keeps. Groups below that size are
+# counted exactly; above it one standard deviation is 0.8%, so the required 5%
+# bound sits at six of them. A group's sketch takes 128 KiB at most.
+SKETCH_LOG_SIZE = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Groups whose estimate is below this are counted exactly instead: a
-# sketch's few hash collisions are a large relative error on a handful of
-# visitors, while exact counting of small groups is cheap.
-EXACT_BELOW = 1000
-
-
-def approx_daily_visitors(play_events: DataFrame, rsd: float = DISTINCT_RSD,
-                          exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct visitors and exact rows per media and event day.
-
-    Large groups keep the sketch estimate; groups estimated below
-    ``exact_below`` get an exact distinct count, computed over the rows of
-    those groups only.
-    """
-    ev = play_events.select("media_id", parse_day("received_at").alias("date"), "visitor_key")
-    est = (ev.groupBy("media_id", "date")
-           .agg(F.count(F.lit(1)).alias("events"),
-                F.approx_count_distinct("visitor_key", rsd).cast("double").alias("_approx")))
-    small = est.where(F.col("_approx") < exact_below).select("media_id", "date")
-    keys = (ev["media_id"].eqNullSafe(small["media_id"]) & ev["date"].eqNullSafe(small["date"]))
-    exact = (ev.join(small, keys, "left_semi").groupBy("media_id", "date")
-             .agg(F.count_distinct("visitor_key").cast("double").alias("_exact")))
-    back = (est["media_id"].eqNullSafe(exact["media_id"]) & est["date"].eqNullSafe(exact["date"]))
-    return (est.join(exact, back, "left")
-            .select(est["media_id"], est["date"], "events",
-                    F.coalesce("_exact", "_approx").alias("visitors_approx")))
+def approx_daily_visitors(play_events: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct visitors and exact rows per media and event day."""
+    visitors = F.theta_sketch_estimate(F.theta_sketch_agg("visitor_key", log_size))
+    return (play_events.groupBy("media_id", parse_day("received_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.coalesce(visitors, F.lit(0)).cast("double").alias("visitors_approx")))
 
 
 def approx_watch_share_quantiles(play_events: DataFrame,

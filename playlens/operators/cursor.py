@@ -34,8 +34,7 @@ def next_day_string(cursor: DataFrame) -> DataFrame:
 
 def next_start_date(cursor: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
     """One row: the next window's first day, and whether the cursor gave it."""
-    latest = cursor.agg(F.max_by(F.struct("committed_at", "last_date"), "committed_at")
-                        .alias("_c"))
+    latest = cursor.agg(F.max(F.struct("committed_at", "last_date")).alias("_c"))
     status, day = cursor_status(F.col("_c.last_date"))
     from_cursor = F.col("_c").isNotNull() & (status != "blank")
     start = (F.when(F.col("_c").isNull() | (status == "blank"), F.lit(default_start).cast("date"))

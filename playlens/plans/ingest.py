@@ -34,9 +34,10 @@ AUDIT_DIR = "_audit"
 
 
 def stage_responses(responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once and return a scan of the staged copy."""
-    responses.write.mode("append").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+    """Write one run's responses to a folder of its own below ``path`` and return a scan of it."""
+    own = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    responses.write.parquet(own)
+    return responses.sparkSession.read.parquet(own)
 
 
 def request_audit(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -53,11 +54,14 @@ def request_audit(pages: DataFrame, records: DataFrame) -> DataFrame:
                     "committed"))
 
 
-def cursor_rows(responses: DataFrame, committed_at=None) -> DataFrame:
-    """Cursor rows to append: one per run that commits, in run order."""
+def cursor_rows(responses: DataFrame) -> DataFrame:
+    """Cursor rows to append: one per run that commits.
+
+    A run commits at its own instant, so the latest run's day is the latest
+    cursor however many runs are committed together or replayed later.
+    """
     commits = commit_cursor(responses).where(F.col("commit"))
-    ts = F.current_timestamp() if committed_at is None else F.lit(committed_at)
-    return commits.select(ts.alias("committed_at"),
+    return commits.select(F.col("run_at").alias("committed_at"),
                           F.date_format("new_last_date", "yyyy-MM-dd").alias("last_date"),
                           "run_at")
 
@@ -187,10 +191,11 @@ def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transpo
     """Re-ingest [start, end] for all tracked media; the cursor never moves back.
 
     The backfill lands like a normal run. A cursor row is appended only if
-    every request succeeded and the backfill ends after the current cursor
-    day, so a historical range can never rewind the cursor.
+    every request succeeded, the range starts no later than the day after the
+    cursor, so that no day is skipped, and it ends after the cursor. The new
+    cursor is never later than yesterday: the open day is fetched again.
     """
-    from playlens.operators.cursor import cursor_status
+    from playlens.operators.cursor import DEFAULT_START, cursor_status
     from playlens.operators.responses import DATASETS
     from playlens.sources.api import fetch_responses
 
@@ -204,12 +209,15 @@ def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transpo
     staged = stage_responses(with_response_ids(fetched), staging_path)
     audit = incremental_ingest(spark, staged, raw_root)
     if cursor_path:
-        latest = cursor.agg(F.max_by("last_date", "committed_at").alias("_d"))
-        _, day = cursor_status(F.col("_d"))
+        latest = cursor.agg(F.max(F.struct("committed_at", "last_date")).alias("_c"))
+        _, day = cursor_status(F.col("_c.last_date"))
+        day = F.coalesce(day, F.date_sub(F.lit(DEFAULT_START).cast("date"), 1))
         ok = audit.agg(F.bool_and(~F.col("failed"))).scalar()
-        row = (latest.where(ok & (day.isNull() | (day < F.lit(end).cast("date"))))
-               .select(F.current_timestamp().alias("committed_at"),
-                       F.lit(end).alias("last_date")))
+        last = F.least(F.lit(end).cast("date"), F.date_sub(F.current_date(), 1))
+        after = F.col("_c.committed_at") + F.expr("INTERVAL 1 MICROSECOND")
+        row = (latest.where(ok & (F.lit(start).cast("date") <= F.date_add(day, 1)) & (day < last))
+               .select(F.coalesce(after, F.current_timestamp()).alias("committed_at"),
+                       F.date_format(last, "yyyy-MM-dd").alias("last_date")))
         row.write.mode("append").parquet(cursor_path)
     return audit
 

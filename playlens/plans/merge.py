@@ -26,8 +26,9 @@ def write_daily_table(df: DataFrame, path: str) -> None:
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
+    filled = F.coalesce(*[F.col(c).cast("string") for c in FACT_COLUMNS if c != "date"]).isNotNull()
     return (spark.read.schema(FACT_MEDIA_ENGAGEMENT_DAILY).parquet(path)
-            .select(*FACT_COLUMNS))
+            .select(*FACT_COLUMNS).where(filled))
 
 
 def window_rows(daily_stats: DataFrame, play_events: DataFrame, start: str,
@@ -53,7 +54,13 @@ def window_rows(daily_stats: DataFrame, play_events: DataFrame, start: str,
 def merge_daily_window(spark: SparkSession, table_path: str, daily_stats: DataFrame,
                        play_events: DataFrame, start: str, end: str,
                        events_partitioned: bool = False) -> DataFrame:
-    """Replace the window's rows of the table at ``table_path``; return the table."""
-    write_daily_table(window_rows(daily_stats, play_events, start, end, events_partitioned),
-                      table_path)
+    """Replace the window's rows of the table at ``table_path``; return the table.
+
+    Days of the window that have no statistics any more are replaced by a row
+    of NULLs, which readers of the table leave out.
+    """
+    rows = window_rows(daily_stats, play_events, start, end, events_partitioned)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
+    gone = days.join(rows.select("date").distinct(), "date", "left_anti")
+    write_daily_table(rows.unionByName(gone, allowMissingColumns=True), table_path)
     return read_daily_table(spark, table_path)

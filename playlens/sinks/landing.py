@@ -75,18 +75,14 @@ def latest_run_records(records: DataFrame) -> DataFrame:
     return records.join(winners, cond, "left_semi")
 
 
-def land_records(spark: SparkSession, records: DataFrame, root: str,
-                 keep_newer: bool = False) -> DataFrame:
+def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Land records of one or more runs; returns the landing-log rows written.
 
     ``records`` has dataset, media_id, date, run_at and payload columns,
-    as produced by ``operators.responses.landed_records``. Runs must be in
-    time order relative to what the tree already holds. The data goes
-    first, then the log: a stop in between is repaired by landing the same
-    runs again.
-
-    With ``keep_newer`` partitions that a later run already landed are
-    left alone, for callers that may see runs out of order.
+    as produced by ``operators.responses.landed_records``. Partitions that a
+    later run already landed are left alone, so runs may come in any order
+    and again. The data goes first, then the log: a stop in between is
+    repaired by landing the same runs again.
 
     The resolved records are kept for the three dataset writes (a lost
     executor's blocks are recomputed from the staged responses), which run
@@ -95,12 +91,11 @@ def land_records(spark: SparkSession, records: DataFrame, root: str,
     splits a hot media-day across several tasks.
     """
     final = latest_run_records(records)
-    if keep_newer:
-        owners = partition_owners(spark, root)
-        newer = ((final["dataset"] == owners["dataset"]) & (final["media_id"] == owners["media_id"])
-                 & final["date"].eqNullSafe(owners["date"])
-                 & (owners["landed_run_at"] > final["run_at"]))
-        final = final.join(owners, newer, "left_anti")
+    owners = partition_owners(spark, root)
+    newer = ((final["dataset"] == owners["dataset"]) & (final["media_id"] == owners["media_id"])
+             & final["date"].eqNullSafe(owners["date"])
+             & (owners["landed_run_at"] > final["run_at"]))
+    final = final.join(owners, newer, "left_anti")
     final = final.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def write(dataset: str) -> None:
@@ -113,7 +108,7 @@ def land_records(spark: SparkSession, records: DataFrame, root: str,
             list(pool.map(write, DATASETS))
         log = (final.groupBy("dataset", "media_id", "date", "run_at")
                .agg(F.count(F.lit(1)).alias("records")))
-        log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG_DIR}")
+        log.write.mode("append").parquet(f"{root.rstrip('/')}/{LOG_DIR}")
     finally:
         final.unpersist()
     return landing_log(spark, root)

@@ -93,8 +93,9 @@ def call_with_retry(transport: Transport, path: str, attempts: int = ATTEMPTS,
     for attempt in range(1, attempts + 1):
         try:
             status, body = transport(path)
-        except (TimeoutError, ConnectionError) as exc:
-            status, body, error, retry = None, None, f"{type(exc).__name__}: {exc}", True
+        except Exception as exc:  # whatever a client raises fails this request alone
+            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            retry = isinstance(exc, OSError)  # network errors and timeouts of all common clients
         else:
             if status == 200:
                 n = record_count(body)

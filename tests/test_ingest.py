@@ -17,6 +17,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from playlens.sinks.landing import land_records
 from playlens.operators.cursor import ingest_window, next_start_date
 from playlens.plans import ingest
 from playlens.sources import api
@@ -217,13 +218,29 @@ def test_backfill_lands_range_without_rewinding_cursor(spark, scratch):
     assert not os.path.exists(f"{scratch}/cursor") or \
         spark.read.parquet(f"{scratch}/cursor").count() == 0
 
-    older = _cursor(spark, [(dt.datetime(2026, 2, 20, 8), "2026-02-19")])
+    older = _cursor(spark, [(dt.datetime(2026, 3, 1, 8), "2026-02-28")])
     ingest.backfill(spark, tracked, older, lambda: fake, "2026-03-01", "2026-03-03",
                     f"{scratch}/raw2", f"{scratch}/staged2", f"{scratch}/cursor2",
                     sleep=lambda s: None).collect()
     assert [r["last_date"] for r in spark.read.parquet(f"{scratch}/cursor2").collect()] == \
         ["2026-03-03"]
 
+    gap = _cursor(spark, [(dt.datetime(2026, 2, 20, 8), "2026-02-19")])
+    ingest.backfill(spark, tracked, gap, lambda: fake, "2026-03-01", "2026-03-03",
+                    f"{scratch}/raw3", f"{scratch}/staged3", f"{scratch}/cursor3",
+                    sleep=lambda s: None).collect()
+    assert spark.read.parquet(f"{scratch}/cursor3").count() == 0
+
+
+def test_an_older_run_leaves_newer_partitions_alone(spark, scratch):
+    rows = [("events", "m1", "2026-03-07", dt.datetime(2026, 3, day, 8), f'{{"event_key": "{day}"}}')
+            for day in (9, 8)]
+    for row in rows:
+        records = spark.createDataFrame(
+            [row], "dataset string, media_id string, date string, run_at timestamp, payload string")
+        land_records(spark, records, scratch)
+    assert [r["value"] for r in spark.read.text(f"{scratch}/events").collect()] == ['{"event_key": "9"}']
+
 
 def test_pipeline_fetch_land_refresh_serve(spark, scratch):
     from playlens.plans import serving
