@@ -103,7 +103,7 @@ def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 seen.update(tokens_of(text))
-                if len(seen) > 1_000_000:
+                if len(seen) > 300_000:
                     yield rows()
                     seen.clear()
         yield rows()
@@ -155,7 +155,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, distinct, frequent, class_mass, next_class = shared.value
         unit = np.log10(total + distinct + 1)
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             rows = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 tokens = tokens_of(text)
