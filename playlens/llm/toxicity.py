@@ -32,7 +32,7 @@ LOOK_ALIKES = {
 _FOLD = str.maketrans(LOOK_ALIKES | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 _WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a stem. Words that begin alike share a stem, whatever their endings.
-STEMS = range(4, 8)
+STEMS = range(4, 11)
 #: A stem's least log-odds between toxic and other documents.
 MIN_WEIGHT = 3
 #: Phrases in which a lexicon word is harmless.
