@@ -135,9 +135,13 @@ def fit(docs: DataFrame, vocabulary: Iterable[bytes], per_language: int = 1_000,
     At most ``per_language`` texts of each language, picked by a hash of their
     id, and their ``max_words`` most frequent words are used.
     """
+    labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_size"))
+    # About twice the rows wanted stay, so the window below sorts few, however frequent a language is.
+    share = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    thinned = labelled.join(sizes, "lang").where(share * F.col("_size") < 2 * per_language + 100).drop("_size")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).drop("_n").distinct())
+    picked = thinned.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).drop("_n").distinct()
     # Bounded by per_language and the number of languages.
     rows = docs.drop("lang").join(F.broadcast(picked), "doc_id").select("text", "lang")
 
