@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, token ids and the bytes they decode to."""
     ranks = tokens.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return tokens.encode(docs, ranks).withColumn("decoded", tokens.decoder(spark, ranks)("tokens"))
+    return tokens.encode(docs, ranks, decoded=True)
 
 
 STAGES = [

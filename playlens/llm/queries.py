@@ -69,9 +69,8 @@ def tokenize_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
     """Token count and digests of the ids and of the decoded text of every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = tokens.load_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
-    coded = tokens.encode(read_table(spark, root, "documents"), ranks).withColumn("_sha", tokens.digester(spark, ranks)("tokens"))
-    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.col("_sha.ids").alias("ids_sha256"),
-                        F.col("_sha.decoded").alias("decoded_sha256"))
+    coded = tokens.encode(read_table(spark, root, "documents"), ranks, digests=True)
+    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def classify_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

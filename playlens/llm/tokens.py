@@ -2,7 +2,7 @@
 
 Texts are cut into blocks. A block lists its distinct pre-tokens once, and
 every document becomes positions in that list. The lists meet in one shuffle
-by word, where each distinct word of the corpus is encoded once; the ids go
+by word, where a task encodes each of its distinct words once; the ids go
 back to the blocks and are put in the places of the words. Memory is bounded
 by the block, whatever the corpus holds.
 """
@@ -104,13 +104,18 @@ _ROW = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("doc_id", pa.int
 _COLUMNS = "block long, part int, doc_id long, data binary"
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], decoded: bool = False, digests: bool = False) -> DataFrame:
     """doc_id and ``tokens`` of every row's whole text; null and empty texts have none.
 
-    Equal rows are all returned. No special tokens are recognised.
+    Equal rows are all returned. No special tokens are recognised. ``decoded``
+    adds the bytes that the ids decode to. ``digests`` adds ``ids_sha256``, of the
+    ids as little-endian unsigned 32-bit integers, and ``decoded_sha256``. Both
+    are made where the ids are put together, which saves a second Python worker.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
+    extra = ["decoded"] * decoded + ["ids_sha256", "decoded_sha256"] * digests
+    types = {"decoded": pa.binary(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
     kind = pa.uint16() if max(ranks.values()) < 1 << 16 else pa.int32()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both uses below read this one shuffle; Spark finds the equal plans.
@@ -143,6 +148,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             ids, sizes = coded.flatten().to_numpy().astype(np.int32), np.diff(coded.offsets.to_numpy())
         starts = np.cumsum(sizes) - sizes
         docs, flat = [], []
+        made: dict[str, list] = {name: [] for name in extra}
+        table = {i: b for b, i in shared.value.items()} if extra else {}
         for part, doc, data in rows:
             if part != DOCUMENT:
                 continue
@@ -152,13 +159,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             before = np.cumsum(n) - n
             flat.append(ids[np.repeat(starts[at] - before, n) + np.arange(n.sum())])
             docs.append(doc)
+            text = _decode(flat[-1], table) if extra else b""
+            if decoded:
+                made["decoded"].append(text)
+            if digests:
+                made["ids_sha256"].append(hashlib.sha256(flat[-1].astype("<u4").tobytes()).hexdigest())
+                made["decoded_sha256"].append(hashlib.sha256(text).hexdigest())
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in flat])]).astype(np.int32)
         values = pa.array(np.concatenate([*flat, np.empty(0, np.int32)]), pa.int32())
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), "tokens": pa.ListArray.from_arrays(offsets, values)})
+        return pa.table({"doc_id": pa.array(docs, pa.int64()), "tokens": pa.ListArray.from_arrays(offsets, values),
+                         **{name: pa.array(made[name], types[name]) for name in extra}})
 
-    coded = blocks.mapInArrow(only_words, _COLUMNS).repartition(partitions, "part").mapInArrow(encoded, _COLUMNS)
+    # With more partitions than parts, slices of the blocks are encoded apart, so that all tasks have work.
+    slices = F.pmod(F.xxhash64("block"), F.lit(-(-partitions // PARTS)))
+    coded = blocks.mapInArrow(only_words, _COLUMNS).repartition(partitions, "part", slices).mapInArrow(encoded, _COLUMNS)
     return blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
-        put_back, "doc_id long, tokens array<int>")
+        put_back, ", ".join(["doc_id long, tokens array<int>", *(f"{name} {types[name]}" for name in extra)]))
 
 
 def _decode(ids: np.ndarray, table: dict[int, bytes]) -> bytes:
@@ -174,20 +190,3 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., Colum
         return tokens.map(lambda ids: _decode(ids, shared.value))
 
     return decode
-
-
-def digester(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., Column]:
-    """A column function from token ids to two SHA-256 digests.
-
-    ``ids`` is of the ids as little-endian unsigned 32-bit integers, ``decoded``
-    of the bytes they decode to.
-    """
-    shared = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
-
-    @F.pandas_udf("ids string, decoded string")
-    def digest(tokens: pd.Series) -> pd.DataFrame:
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        rows = [(sha(ids.astype("<u4").tobytes()), sha(_decode(ids, shared.value))) for ids in tokens]
-        return pd.DataFrame(rows, columns=["ids", "decoded"])
-
-    return digest

@@ -25,6 +25,10 @@ def test_tokens_equal_whole_text_encoding(spark, odd_dir):
         expected[r.doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                  hashlib.sha256(text.encode()).hexdigest()] += 1
     assert Counter(map(tuple, queries.tokenize_documents(spark, odd_dir).collect())) == expected
+    made_up = spark.createDataFrame([(1, "It's  naïve 12!\n"), (2, None)], "doc_id long, text string")
+    coded = tokens.encode(made_up, ranks, decoded=True).withColumn("again", tokens.decoder(spark, ranks)("tokens"))
+    assert {(r.doc_id, bytes(r.decoded), bytes(r.again)) for r in coded.collect()} == {
+        (1, "It's  naïve 12!\n".encode(), "It's  naïve 12!\n".encode()), (2, b"", b"")}
 
 
 def test_classes_equal_all_pairs_comparison(spark):
