@@ -29,30 +29,41 @@ def _prep(spark: SparkSession) -> SparkSession:
 
 # --- gold tables ---------------------------------------------------------
 
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write one gold table to a fresh folder and return what reads back."""
+    from playlens.sinks.gold import gold_scan, write_gold
+    gold_root = session.scratch_path(spark, name)
+    write_gold({name: table}, gold_root)
+    return gold_scan(spark, gold_root, name)
+
+
 def dim_media(spark: SparkSession, root: str) -> DataFrame:
     """Media dimension: one row per media with title, duration, creation time, channel and top embed page."""
     _prep(spark)
-    return gold.dim_media(tables.media_meta(spark, root), tables.play_events(spark, root))
+    return _written(spark, "dim_media", gold.dim_media(tables.media_meta(spark, root),
+                                                       tables.play_events(spark, root)))
 
 
 def dim_visitor(spark: SparkSession, root: str) -> DataFrame:
     """Visitor dimension: address, location and device from each visitor's latest event."""
     _prep(spark)
-    return gold.dim_visitor(tables.play_events(spark, root))
+    return _written(spark, "dim_visitor", gold.dim_visitor(tables.play_events(spark, root)))
 
 
 def fact_visitor_events(spark: SparkSession, root: str) -> DataFrame:
     """Event fact: one row per play with instant, event day, share watched, page and watch hours."""
     _prep(spark)
-    return gold.fact_visitor_events(tables.play_events(spark, root),
-                                    gold.media_records(tables.media_meta(spark, root)))
+    facts = gold.fact_visitor_events(tables.play_events(spark, root),
+                                     gold.media_records(tables.media_meta(spark, root)))
+    return _written(spark, "fact_visitor_events", facts)
 
 
 def fact_media_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily engagement fact: API loads, plays and hours per media-day, with audience from events."""
     _prep(spark)
-    return gold.fact_media_engagement_daily(tables.daily_stats(spark, root),
-                                            tables.play_events(spark, root))
+    facts = gold.fact_media_engagement_daily(tables.daily_stats(spark, root),
+                                             tables.play_events(spark, root))
+    return _written(spark, "fact_media_engagement_daily", facts)
 
 
 # --- operators -----------------------------------------------------------
@@ -370,9 +381,16 @@ def plan_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_cursor(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: requests, failures, and the cursor day it commits if all succeeded."""
+    """Per run: requests, failures, and the cursor day it commits if all succeeded.
+
+    The runs are landed first, then each clean run's day is appended to the cursor.
+    """
+    from playlens.plans import ingest
     _prep(spark)
-    return cursor.commit_cursor(tables.api_responses(spark, root))
+    staged = tables.api_responses(spark, root)
+    raw_root = session.scratch_path(spark, "commit")
+    ingest.incremental_ingest(spark, staged, raw_root, cursor_path=f"{raw_root}/_cursor")
+    return cursor.commit_cursor(staged)
 
 
 def concat_event_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -401,31 +419,40 @@ def request_urls(spark: SparkSession, root: str) -> DataFrame:
 
 # --- landing and ingest replay ----------------------------------------------
 
-def _replay(spark: SparkSession, root: str, label: str):
-    from playlens.operators.responses import dedupe_pages, landed_records
+def _replay(spark: SparkSession, root: str, *datasets: str) -> str:
+    """Land every staged run's records of the datasets; returns the new raw tree's root."""
     from playlens.plans import ingest
     _prep(spark)
-    staged = tables.api_responses(spark, root)
-    raw_root = session.scratch_path(spark, label)
-    records = ingest.land_runs(spark, staged, raw_root)
-    return staged, raw_root, dedupe_pages(staged), records
+    raw_root = session.scratch_path(spark, "land")
+    ingest.land_runs(spark, tables.api_responses(spark, root), raw_root, datasets)
+    return raw_root
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every staged run: land, audit, and append cursor rows."""
+    """Replay every staged run: land, audit, append cursor rows; then plan the next run.
+
+    The next run's window starts the day after the latest cursor; its requests,
+    three for each tracked media, are written beside the raw tree.
+    """
     from playlens.plans import ingest
     _prep(spark)
-    staged = tables.api_responses(spark, root)
     raw_root = session.scratch_path(spark, "ingest")
-    audit = ingest.incremental_ingest(spark, staged, raw_root,
-                                      cursor_path=f"{raw_root}/_cursor")
+    cursor_path = f"{raw_root}/_cursor"
+    tables.ingest_cursor(spark, root).write.parquet(cursor_path)
+    audit = ingest.incremental_ingest(spark, tables.api_responses(spark, root), raw_root,
+                                      cursor_path=cursor_path)
+    window = cursor.ingest_window(spark.read.parquet(cursor_path), RUN_DATE)
+    (cursor.plan_requests(tables.tracked_media(spark, root), window)
+     .write.parquet(f"{raw_root}/_plan"))
     return audit
 
 
 def ingest_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
     """Land all runs, land the last run again, and list the final partitions."""
     from playlens.plans import ingest
-    staged, raw_root, _, _ = _replay(spark, root, "rerun")
+    from playlens.sinks.landing import DATASETS
+    raw_root = _replay(spark, root, *DATASETS)
+    staged = tables.api_responses(spark, root)
     last = staged.where(F.col("run_at") == staged.select(F.max("run_at")).scalar())
     ingest.land_runs(spark, last, raw_root)
     return ingest.landed_inventory(spark, raw_root)
@@ -434,22 +461,19 @@ def ingest_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
 def land_media(spark: SparkSession, root: str) -> DataFrame:
     """Replay every staged run's metadata into a raw tree; return the final landed objects."""
     from playlens.plans import ingest
-    _, raw_root, _, _ = _replay(spark, root, "land-media")
-    return ingest.landed_media(spark, raw_root)
+    return ingest.landed_media(spark, _replay(spark, root, "metadata"))
 
 
 def land_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Replay every staged run's daily statistics into a raw tree; return the final landed days."""
     from playlens.plans import ingest
-    _, raw_root, _, _ = _replay(spark, root, "land-stats")
-    return ingest.landed_stats(spark, raw_root)
+    return ingest.landed_stats(spark, _replay(spark, root, "stats_by_date"))
 
 
 def land_events(spark: SparkSession, root: str) -> DataFrame:
     """Replay every staged run's event pages into a raw tree; return the final landed events."""
     from playlens.plans import ingest
-    _, raw_root, _, _ = _replay(spark, root, "land-events")
-    return ingest.landed_events(spark, raw_root)
+    return ingest.landed_events(spark, _replay(spark, root, "events"))
 
 
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:

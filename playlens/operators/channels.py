@@ -165,10 +165,9 @@ def watched_share_histogram(play_events: DataFrame) -> DataFrame:
         "media_id",
         F.when(pv >= 1.0, F.lit(10)).otherwise((pv * 10.0).try_cast("int")).alias("bin"))
     per_bin = binned.groupBy("media_id", "bin").agg(F.count(F.lit(1)).alias("events"))
-    totals = counted.groupBy("media_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (per_bin.join(totals, "media_id")
-            .select("media_id", F.col("bin").cast("int").alias("bin"), "events",
-                    (F.col("events") / F.col("_n")).alias("share")))
+    of_media = F.sum("events").over(Window.partitionBy("media_id"))
+    return per_bin.select("media_id", F.col("bin").cast("int").alias("bin"), "events",
+                          (F.col("events") / of_media).alias("share"))
 
 
 __all__ = [
@@ -184,7 +183,8 @@ def media_launch_week(play_events: DataFrame, media: DataFrame, days: int = 7) -
     The upload day is the UTC day of created_at; a play counts when its
     event day lies from the upload day to ``days - 1`` days later. Media
     without a readable creation time are left out; media without plays in
-    the period report 0.
+    the period report 0. Plays are dealt by media and visitor after the join,
+    which lets Spark split a media with very many plays.
     """
     launched = (media.where(F.col("created_at").isNotNull())
                 .select("media_id", "title", "channel",
@@ -193,7 +193,8 @@ def media_launch_week(play_events: DataFrame, media: DataFrame, days: int = 7) -
                              parse_day("received_at").alias("_day"))
           .join(launched.select("media_id", "upload_day"), "media_id", "inner")
           .where(F.col("_day").between(F.col("upload_day"),
-                                       F.date_add("upload_day", days - 1))))
+                                       F.date_add("upload_day", days - 1)))
+          .repartition("media_id", "visitor_key"))
     per = (ev.groupBy("media_id")
            .agg(F.count(F.lit(1)).alias("events"),
                 F.count_distinct("visitor_key").alias("visitors"),

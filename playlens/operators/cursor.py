@@ -78,7 +78,11 @@ def commit_cursor(responses: DataFrame) -> DataFrame:
     Only a run with no failed request commits, and it commits the day
     before its run date, so the still-open run day is fetched again.
     """
-    status = request_status(dedupe_pages(responses))
+    return run_commits(request_status(dedupe_pages(responses)))
+
+
+def run_commits(status: DataFrame) -> DataFrame:
+    """The commit decision of each run from the status of its requests."""
     per_run = (status.groupBy("run_at")
                .agg(F.min("window_start").alias("window_start"),
                     F.max("window_end").alias("window_end"),

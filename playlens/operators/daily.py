@@ -52,7 +52,9 @@ def filter_window(stats: DataFrame, media_ids: DataFrame | Iterable[str], start:
     in_range: Column = day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     out = stats.where(in_range)
     if isinstance(media_ids, DataFrame):
-        keys = media_ids.select(F.col(media_col).alias("_media")).distinct()
+        # Spark prunes by a table's keys only where that table is filtered; this keeps every id.
+        keys = (media_ids.where(F.col(media_col) >= F.lit(""))
+                .select(F.col(media_col).alias("_media")).distinct())
         out = out.join(keys, out[media_col] == keys["_media"], "left_semi")
     else:
         out = out.where(F.col(media_col).isin(list(media_ids)))

@@ -56,13 +56,17 @@ def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_events(play_events: DataFrame, media_meta: DataFrame,
                   daily_stats: DataFrame) -> DataFrame:
-    """Events of media ids with no metadata: counts, day range, stats presence."""
+    """Events of media ids with no metadata: counts, day range, stats presence.
+
+    Events are reduced to one row per media before the joins, so a media with
+    very many plays is no hot join key.
+    """
     known = media_meta.select(F.col("hashed_id").alias("media_id")).distinct()
     orphans = (play_events.select("media_id", parse_day("received_at").alias("_day"))
-               .join(known, "media_id", "left_anti")
                .groupBy("media_id")
                .agg(F.count(F.lit(1)).alias("events"),
-                    F.min("_day").alias("first_date"), F.max("_day").alias("last_date")))
+                    F.min("_day").alias("first_date"), F.max("_day").alias("last_date"))
+               .join(known, "media_id", "left_anti"))
     in_stats = (daily_stats.select("media_id").distinct()
                 .withColumn("_in_stats", F.lit(True)))
     return (orphans.join(in_stats, "media_id", "left")
@@ -107,14 +111,18 @@ def stats_event_coverage(daily_stats: DataFrame, play_events: DataFrame) -> Data
 
 def watch_time_reconciliation(daily_stats: DataFrame, play_events: DataFrame,
                               durations: DataFrame) -> DataFrame:
-    """API daily watch hours against hours summed from play events."""
+    """API daily watch hours against hours summed from play events.
+
+    A media has one duration, so its shares watched are summed per day first
+    and only those sums meet the duration.
+    """
     api = _stats_days(daily_stats).groupBy("media_id", "date").agg(
         F.sum("hours_watched").alias("api_hrs"))
-    ev = (_event_days(play_events).select("media_id", "date", "percent_viewed")
+    ev = (_event_days(play_events).groupBy("media_id", "date")
+          .agg(F.sum("percent_viewed").alias("_views"))
           .join(durations.select("media_id", "duration_secs"), "media_id", "left")
-          .groupBy("media_id", "date")
-          .agg(F.sum(watch_time_hours_raw("percent_viewed", "duration_secs"))
-               .alias("event_hrs")))
+          .select("media_id", "date",
+                  watch_time_hours_raw("_views", "duration_secs").alias("event_hrs")))
     return (api.join(ev, ["media_id", "date"], "left")
             .select("media_id", "date", "api_hrs", "event_hrs",
                     (F.col("api_hrs") - F.col("event_hrs")).alias("diff_hrs")))

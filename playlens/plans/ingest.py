@@ -16,6 +16,7 @@ which is what applying the runs one after another in time order gives.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 
@@ -23,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from playlens.operators.cursor import commit_cursor
+from playlens.operators.cursor import run_commits
 from playlens.operators.responses import (REQUEST_KEY, dedupe_pages, landed_records,
                                           request_status)
-from playlens.sinks.landing import land_records, partition_owners
+from playlens.sinks.landing import DATASETS, land_records, partition_owners
 from playlens.sources.raw import (raw_events_scan, raw_media_scan, raw_stats_scan,
                                   read_json_tree)
 
@@ -40,9 +41,8 @@ def stage_responses(responses: DataFrame, path: str) -> DataFrame:
     return responses.sparkSession.read.parquet(own)
 
 
-def request_audit(pages: DataFrame, records: DataFrame) -> DataFrame:
+def request_audit(status: DataFrame, records: DataFrame) -> DataFrame:
     """Per request: pages, failure, records landed, partitions, run committed."""
-    status = request_status(pages)
     landed = (records.groupBy(*REQUEST_KEY)
               .agg(F.count(F.lit(1)).alias("records"),
                    F.count_distinct(F.struct("date")).alias("partitions")))
@@ -54,13 +54,13 @@ def request_audit(pages: DataFrame, records: DataFrame) -> DataFrame:
                     "committed"))
 
 
-def cursor_rows(responses: DataFrame) -> DataFrame:
+def cursor_rows(status: DataFrame) -> DataFrame:
     """Cursor rows to append: one per run that commits.
 
     A run commits at its own instant, so the latest run's day is the latest
     cursor however many runs are committed together or replayed later.
     """
-    commits = commit_cursor(responses).where(F.col("commit"))
+    commits = run_commits(status).where(F.col("commit"))
     return commits.select(F.col("run_at").alias("committed_at"),
                           F.date_format("new_last_date", "yyyy-MM-dd").alias("last_date"),
                           "run_at")
@@ -72,29 +72,32 @@ def incremental_ingest(spark: SparkSession, staged: DataFrame, raw_root: str,
     """Land staged responses, write the audit, then commit the cursor.
 
     Returns the audit rows (one per request) as written. The deduplicated
-    pages and their records are kept for the landing, the audit and the
-    cursor decision (a lost executor's blocks are recomputed from the
-    staged copy).
+    pages, their records and the status of each request are kept for the
+    landing, the audit and the cursor decision (a lost executor's blocks are
+    recomputed from the staged copy).
     """
     pages = dedupe_pages(staged).persist(StorageLevel.MEMORY_AND_DISK)
     records = landed_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    status = request_status(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         land_records(spark, records, raw_root)
         audit_path = audit_path or f"{raw_root.rstrip('/')}/{AUDIT_DIR}/{uuid.uuid4().hex}"
-        request_audit(pages, records).write.mode("overwrite").parquet(audit_path)
+        request_audit(status, records).write.mode("overwrite").parquet(audit_path)
         if cursor_path:
-            (cursor_rows(staged).select("committed_at", "last_date")
+            (cursor_rows(status).select("committed_at", "last_date")
              .write.mode("append").parquet(cursor_path))
     finally:
+        status.unpersist()
         records.unpersist()
         pages.unpersist()
     return spark.read.parquet(audit_path)
 
 
-def land_runs(spark: SparkSession, staged: DataFrame, raw_root: str) -> DataFrame:
-    """Land the records of staged runs; returns the records (all runs)."""
-    records = landed_records(dedupe_pages(staged))
-    land_records(spark, records, raw_root)
+def land_runs(spark: SparkSession, staged: DataFrame, raw_root: str,
+              datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Land the records of staged runs, of some datasets or all; returns them."""
+    records = landed_records(dedupe_pages(staged.where(F.col("dataset").isin(*datasets))))
+    land_records(spark, records, raw_root, datasets)
     return records
 
 
@@ -196,7 +199,6 @@ def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transpo
     cursor is never later than yesterday: the open day is fetched again.
     """
     from playlens.operators.cursor import DEFAULT_START, cursor_status
-    from playlens.operators.responses import DATASETS
     from playlens.sources.api import fetch_responses
 
     plan = (tracked.select("media_id").distinct()

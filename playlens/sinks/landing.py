@@ -14,6 +14,7 @@ payloads themselves stay exactly as the API sent them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -75,7 +76,8 @@ def latest_run_records(records: DataFrame) -> DataFrame:
     return records.join(winners, cond, "left_semi")
 
 
-def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+def land_records(spark: SparkSession, records: DataFrame, root: str,
+                 datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Land records of one or more runs; returns the landing-log rows written.
 
     ``records`` has dataset, media_id, date, run_at and payload columns,
@@ -84,7 +86,7 @@ def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFram
     and again. The data goes first, then the log: a stop in between is
     repaired by landing the same runs again.
 
-    The resolved records are kept for the three dataset writes (a lost
+    The resolved records are kept for the dataset writes (a lost
     executor's blocks are recomputed from the staged responses), which run
     as concurrent jobs. Each write is rebalanced on the partition columns,
     so adaptive execution writes about one file per small partition and
@@ -104,8 +106,8 @@ def land_records(spark: SparkSession, records: DataFrame, root: str) -> DataFram
                     .hint("rebalance", *PARTITION_COLS))
             overwrite_partitions(part, dataset_path(root, dataset))
 
-        with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
-            list(pool.map(write, DATASETS))
+        with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
+            list(pool.map(write, datasets))
         log = (final.groupBy("dataset", "media_id", "date", "run_at")
                .agg(F.count(F.lit(1)).alias("records")))
         log.write.mode("append").parquet(f"{root.rstrip('/')}/{LOG_DIR}")

@@ -55,10 +55,15 @@ PARTITIONS = StructType([
 
 RAW_EVENT_FIELDS = [f.name for f in RAW_EVENT.fields]
 
+# Input tables of raw records, read with declared types.
+TABLE_SCHEMAS = {
+    "play_events": RAW_EVENT,
+    "media_meta": StructType([*RAW_MEDIA, StructField("description", StringType())]),
+    "daily_stats": StructType([StructField("media_id", StringType()), *RAW_STATS]),
+}
+
+# Columns of the others.
 TABLE_COLUMNS = {
-    "play_events": RAW_EVENT_FIELDS,
-    "media_meta": ["hashed_id", "name", "duration", "created", "description"],
-    "daily_stats": ["media_id", "date", "load_count", "play_count", "hours_watched"],
     "api_responses": ["response_id", "run_at", "window_start", "window_end", "media_id",
                       "dataset", "page", "attempts", "http_status", "outcome", "error",
                       "body", "fetched_at"],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.sources.schemas import TABLE_COLUMNS
+from playlens.sources.schemas import TABLE_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,6 +19,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared columns."""
+    if name in TABLE_SCHEMAS:
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
     df = spark.read.parquet(table_path(root, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df

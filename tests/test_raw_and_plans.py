@@ -69,12 +69,51 @@ def test_filter_window_prunes_partitions(spark, scratch):
     rows = [("{}", "m1", "2026-02-01"), ("{}", "m1", "2026-03-01"), ("{}", "m2", "2026-02-02")]
     df = spark.createDataFrame(rows, "payload string, media_id string, date string")
     overwrite_partitions(df, f"{scratch}/stats_by_date")
-    tree = raw.raw_stats_scan(spark, scratch)
-    out = filter_window(tree, ["m1"], "2026-02-01", "2026-02-14")
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(media_id" in plan or "PartitionFilters: [" in plan
-    assert "media_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert [(r["media_id"], r["date"]) for r in out.collect()] == [("m1", "2026-02-01")]
+    tree = raw.raw_stats_scan(spark, scratch, layout="lines")
+    spark.createDataFrame([("m1",), (None,)], "media_id string").write.parquet(f"{scratch}/media")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    for media, pruned in ((["m1"], "media_id#"), (spark.read.parquet(f"{scratch}/media"), "dynamicpruning")):
+        out = filter_window(tree, media, "2026-02-01", "2026-02-14")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        filters = plan.split("PartitionFilters: [")[1].split("DataFilters")[0].split("PushedFilters")[0]
+        assert pruned in filters and "date#" in filters
+        assert [(r["media_id"], r["date"]) for r in out.collect()] == [("m1", "2026-02-01")]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_hot_media_are_reduced_before_the_join(spark):
+    """Joins on media meet one row per media and day, or are followed by a shuffle of their own."""
+    from playlens.operators import channels, quality
+    events = spark.createDataFrame(
+        [("m1", "v1", "2026-03-01T10:00:00Z", 0.5), ("m1", "v2", "2026-03-01T11:00:00Z", 0.25),
+         ("m1", "v2", "2026-03-09T11:00:00Z", 1.0), ("m2", "v1", "2026-03-02T10:00:00Z", None),
+         ("m2", "v1", "2026-03-03T10:00:00Z", 1.0)],
+        "media_id string, visitor_key string, received_at string, percent_viewed double")
+    stats = spark.createDataFrame([("m1", "2026-03-01", 4, 2, 1.0)],
+                                  "media_id string, date string, load_count bigint, "
+                                  "play_count bigint, hours_watched double")
+    media = spark.createDataFrame([("m1", "One", "Unknown", 7200.0, "2026-03-01")],
+                                  "media_id string, title string, channel string, "
+                                  "duration_secs double, created_at string")
+    meta = media.select(F.col("media_id").alias("hashed_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hours = quality.watch_time_reconciliation(stats, events, media)
+        assert [tuple(r)[2:] for r in hours.collect()] == [(1.0, 1.5, -0.5)]
+        orphans = quality.orphan_events(events, meta, stats)
+        assert [(r[0], r[1], str(r[2]), str(r[3]), r[4]) for r in orphans.collect()] == [
+            ("m2", 2, "2026-03-02", "2026-03-03", False)]
+        launch = channels.media_launch_week(events, media.withColumn("created_at", F.to_timestamp("created_at")))
+        assert [tuple(r)[4:] for r in launch.collect()] == [(2, 2, 0.375)]
+        plan = launch._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression" in plan
+        for report in (hours, orphans):
+            lines = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+            below = lines[max(i for i, line in enumerate(lines) if "Join" in line) + 1:]
+            assert "Aggregate" in below[0] or "Aggregate" in below[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_gold_plans_stay_in_the_jvm(spark, sf001):
