@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def train(pairs: np.ndarray, size: int = 32, noise: int = 10, steps: int = 300,
 
 @dataclass(frozen=True)
 class Model:
-    """train_tokens and distinct words; counts and rank of frequent words; class tables."""
+    """train_tokens and distinct words; count and class of frequent words; class tables."""
 
     train_tokens: int
     distinct: int
@@ -83,9 +84,10 @@ class Model:
     counts: DataFrame
 
 
-def _classes(tokens: list[bytes], frequent: dict[bytes, tuple[int, int]]) -> np.ndarray:
-    known = [frequent.get(w) for w in tokens]
-    return np.array([k[1] if k and k[1] < OWN else shared_class(w) for w, k in zip(tokens, known, strict=True)])
+def _look_up(tokens: list[bytes], frequent: dict[bytes, tuple[int, int]]) -> np.ndarray:
+    """Two rows: each token's count, 0 where it is not frequent, and its class."""
+    found = chain.from_iterable(frequent.get(w) or (0, shared_class(w)) for w in tokens)
+    return np.fromiter(found, np.int64, 2 * len(tokens)).reshape(-1, 2).T
 
 
 def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
@@ -113,7 +115,7 @@ def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
     # The end comes first, so that it always has a class of its own.
     ranked = sorted(((bytes(r.word), r.n) for r in top), key=lambda x: x[0] != END)
-    known = {w: (n, i) for i, (w, n) in enumerate(ranked)}
+    known = {w: (n, i if i < OWN else shared_class(w)) for i, (w, n) in enumerate(ranked)}
     own_words = spark.createDataFrame([(bytearray(w),) for w, _ in ranked[:OWN]], "word binary")
     crc = F.crc32(F.substring("word", -2, 2)) % SHARED
     mass = (counts.join(F.broadcast(own_words), "word", "left_anti").groupBy(crc.alias("c")).agg(F.sum(F.col("n") + 1).alias("n")))
@@ -127,7 +129,7 @@ def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                at = _classes([END, *tokens_of(text)], frequent)
+                at = _look_up([END, *tokens_of(text)], frequent)[1]
                 np.add.at(pairs, at[:-1] * size + at[1:], 1)
         found = np.flatnonzero(pairs)
         yield pa.record_batch([pa.array(found), pa.array(pairs[found])], names=["pair", "n"])
@@ -159,14 +161,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             rows = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 tokens = tokens_of(text)
-                at = _classes([END, *tokens], frequent)
-                counts = np.array([frequent.get(w, (0, 0))[0] for w in tokens])
+                counts, at = _look_up([END, *tokens], frequent)
+                counts = counts[1:]
                 logs, inside = np.log10(counts + 1.0), at[1:] >= OWN
                 model = (next_class[at[:-1], at[1:]].sum() + logs[inside].sum() - class_mass[at[1:][inside] - OWN].sum())
                 # The text's own row has a key no word can equal, spread over all tasks.
                 rows.append((doc, key, b" %d" % key, None, len(tokens), int((counts > 0).sum()),
                              float(logs.sum() - unit * len(tokens)), float(model)))
-                rare = Counter(w for w in tokens if w not in frequent)
+                rare = Counter(tokens[i] for i in np.flatnonzero(counts == 0))
                 rows += [(doc, key, w, n, None, None, None, None) for w, n in rare.items()]
             columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
