@@ -32,6 +32,7 @@ LOOK_ALIKES = {
 _FOLD = str.maketrans(LOOK_ALIKES | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 _WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a stem. Words that begin alike share a stem, whatever their endings.
+#: Shorter words begin too many others, so they count only as whole words.
 STEMS = range(4, 11)
 #: A stem's least log-odds between toxic and other documents.
 MIN_WEIGHT = 3
@@ -48,8 +49,9 @@ def fold(text: str) -> str:
 
 
 def stems(text: str | None) -> set[str]:
-    """The beginnings of all words of at least four letters."""
-    return {w[:n] for w in set(_WORD.findall(fold(text or ""))) for n in STEMS if n <= len(w)}
+    """The beginnings of all words of at least four letters, and shorter words as they are."""
+    words = set(_WORD.findall(fold(text or "")))
+    return {w[:n] for w in words for n in STEMS if n <= len(w)} | {w for w in words if len(w) < STEMS.start}
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,8 @@ def features(text: str | None, matcher: ahocorasick.Automaton) -> tuple[float, f
     folded, hits, harmless = fold(text), [], []
     for end, (size, weight) in matcher.iter(folded):
         start = end - size + 1
+        if weight is not None and size < STEMS.start and folded[end + 1:end + 2].isalpha():
+            continue
         # Signs such as "$" fold to letters, so a word's start is judged on the text itself.
         if start == 0 or not text[start - 1].isalnum():
             (harmless if weight is None else hits).append((start, end, weight))
@@ -99,15 +103,15 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, floa
         del used[1 + int(w[1:].argmin())]
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_stems: int = 1_000,
-        min_share: float = 0.03) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
     """Learns a model from labelled documents.
 
     labels: doc_id and toxic (0 or 1); rows with nulls are left out. At most
     ``max_rows`` labelled documents are used, picked by a hash of their id.
-    A lexicon stem occurs in at least ``min_share`` of the toxic ones, far more
-    often there than elsewhere, and in more of them than chance would put any
-    of a million stems. Without toxic rows the lexicon is empty.
+    A lexicon stem occurs far more often in the toxic ones than elsewhere, and
+    in more of them than chance would put any of a million stems. Its share of
+    them doesn't matter, so that rare languages keep their stems. Without toxic
+    rows the lexicon is empty.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -130,9 +134,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_stems: i
         return Model({}, (-5.0, 0.0, 0.0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     by_chance = math.log(1e6) / -math.log(n_toxic / (n_toxic + n_clean + 1))
-    found = (counts.where((F.col("toxic") >= max(by_chance, min_share * n_toxic)) & (F.col("word") != ""))
-             .select("word", weight.alias("weight")).where(f"weight > {MIN_WEIGHT}")
-             .orderBy(F.desc("weight"), "word").limit(len(STEMS) * max_stems))
+    # Bounded by the words of the sample.
+    found = (counts.where((F.col("toxic") >= by_chance) & (F.col("word") != ""))
+             .select("word", weight.alias("weight")).where(f"weight > {MIN_WEIGHT}"))
     weights = {r.word: r.weight for r in found.collect()}
     # A stem stands for all longer ones that begin with it.
     shortest = {w: x for w, x in weights.items() if not any(w[:n] in weights for n in STEMS if n < len(w))}

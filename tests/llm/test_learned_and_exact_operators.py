@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
-from playlens.llm import near_duplicates, queries, surrogates, tokens
+from playlens.llm import near_duplicates, queries, surrogates, tokens, toxicity
 from playlens.llm.common import read_table
 
 
@@ -66,6 +66,16 @@ def test_surrogates_are_consistent_and_keep_formats(spark):
     assert not re.search("x.com|7713|10.20.30.40|Klara Berg|Иван Петров", text[1] + " " + text[2])
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    # Made-up words: 12 of 500 toxic texts are in another language, whose toxic word has three letters.
+    texts = ["you blorfing one"] * 488 + ["ti zuk mare"] * 12 + ["you kind one"] * 1400 + ["ti zuka mare"] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 500) AS toxic"))
+    assert set(model.weights) == {"blor", "zuk"}
+    matcher = model.matcher()
+    assert toxicity.features("mare ZUK!", matcher)[0] > 0 == toxicity.features("zuka mazuk", matcher)[0]
+
+
 def test_languages_on_held_out_rows(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     truth = read_table(spark, root, "documents").select("doc_id", "lang")

@@ -108,3 +108,6 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     hit = sum(r.predicted and r.toxic for r in rows)
     assert hit / sum(r.toxic for r in rows) > 0.8
     assert hit / sum(r.predicted for r in rows) > 0.9
+    langs = {r.doc_id: r.lang for r in read_table(spark, root, "documents").select("doc_id", "lang").collect()}
+    toxic, found = (Counter(langs[r.doc_id] for r in rows if r.toxic and r.predicted >= least) for least in (0, 1))
+    assert all(found[lang] > n / 3 for lang, n in toxic.items())
