@@ -3,6 +3,8 @@
 Every detected value gets a replacement drawn from a secret key, the same one
 wherever the value occurs. Draws that two values share, or that equal a value
 from the texts, are repeated, so different people and accounts stay different.
+People are known by a title; their names are then found without it as well. A
+surname has one surrogate, alone and after given names, so mentions stay linked.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ KINDS = {
     "name_m": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES['m']})\.? ){_NAME}",
     "name_f": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES['f']})\.? ){_NAME}",
 }
-PATTERN = "|".join(KINDS.values())
+PATTERN = "|".join(f"({p})" if kind == "name_f" else p for kind, p in KINDS.items())
 #: Any text with personal data matches this, which is much faster to test.
 HINT = rf"[0-9@]|(?=[MHFSГ])(?:{_TITLES['m']}|{_TITLES['f']})\.? "
+#: Texts without this name nobody.
+_TITLED = rf"(?=[MHFSГ])(?:{_TITLES['m']}|{_TITLES['f']})\.? \p{{Lu}}"
 #: Given names by gender and script, and syllables that surnames are made of.
 NAMES = {
     ("name_m", "latin"): "Adam Bruno Carlos David Emil Felix Georg Hugo Ivan Jonas Karl Lukas Martin Noah Oskar Pablo".split(),
@@ -48,18 +52,37 @@ def _kind(value: Column) -> Column:
     return found
 
 
+def _names(kind: str) -> Column:
+    """Names that follow a title of this gender in the text, and their surnames."""
+    names = F.regexp_extract_all("text", F.lit(KINDS[kind]), F.lit(0))
+    return F.array_union(names, F.transform(names, lambda n: F.substring_index(n, " ", -1)))
+
+
+def _pattern() -> Column:
+    """PATTERN, and as second group the names that the text gives a title anywhere.
+
+    Names are in descending order, so one comes before its own beginning.
+    """
+    known = F.array_join(F.sort_array(F.array_union(_names("name_m"), _names("name_f")), asc=False), "|")
+    repeats = F.concat(F.lit(rf"{PATTERN}|(?<![\p{{L}}\p{{N}}])("), known, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.col("text").rlike(_TITLED) & (known != ""), repeats).otherwise(F.lit(PATTERN))
+
+
 def entities(docs: DataFrame) -> DataFrame:
     """Every detected value: _doc, _text (hash of the text), at, kind, value and what it refers to.
 
     Written forms of one number, such as phones with other separators, and
     addresses in other cases refer to the same.
     """
-    every = F.regexp_extract_all("text", F.lit(f"(?:{PATTERN})"), F.lit(0))
-    women = F.regexp_extract_all("text", F.lit(KINDS["name_f"]), F.lit(0))
-    found = (docs.where(F.col("text").rlike(HINT)).select("_doc", "_text", women.alias("_women"), every.alias("_every"))
-             .select("_doc", "_text", "_women", F.posexplode("_every").alias("at", "value")))
-    name = F.when(F.array_contains("_women", F.col("value")), "name_f").otherwise("name_m")
-    kind = F.coalesce(_kind(F.col("value")), name)
+    place = lambda group: F.regexp_extract_all("text", F.col("_pattern"), F.lit(group))
+    named = F.col("_pattern") != PATTERN
+    found = (docs.where(F.col("text").rlike(HINT)).withColumn("_pattern", _pattern())
+             .select("_doc", "_text", place(0).alias("_every"), F.when(named, place(1)).alias("_women"),
+                     F.when(named, place(2)).alias("_repeats"), F.when(named, _names("name_f")).alias("_female"))
+             .select("*", F.posexplode("_every").alias("at", "value")))
+    # A mention's own title tells the gender; one without takes it from the titled ones.
+    female = (F.get("_women", "at") != "") | ((F.get("_repeats", "at") != "") & F.array_contains("_female", F.col("value")))
+    kind = F.coalesce(_kind(F.col("value")), F.when(female, "name_f").otherwise("name_m"))
     digits = F.regexp_replace("value", "[^0-9]", "")
     return found.select("_doc", "_text", "at", kind.alias("kind"), "value").withColumn(
         "same", F.when(F.col("kind").isin("phone", "card"), digits).when(F.col("kind").startswith("name"), F.col("value"))
@@ -73,7 +96,10 @@ def _draw(key: str, *parts: Column | str, below: int) -> Column:
 
 
 def _surrogate(key: str) -> Column:
-    """The replacement of ``same``, of the same kind, length and script."""
+    """The replacement of ``same``, of the same kind, length and script.
+
+    Every new try joins one more given name, as large families need more than there are.
+    """
     def each(digit: str, letter: str) -> Column:
         def one(c: Column, i: Column) -> Column:
             pick = lambda letters: F.substring(F.lit(letters), _draw(key, i.cast("string"), below=len(letters)) + 1, F.lit(1))
@@ -90,33 +116,51 @@ def _surrogate(key: str) -> Column:
     for (kind, script), given in NAMES.items():
         parts = F.array(*map(F.lit, SYLLABLES[script]))
         surname = F.initcap(F.concat(*[F.get(parts, _draw(key, F.lit(str(i)), below=32)) for i in range(5)]))
-        first = F.get(F.array(*map(F.lit, given)), _draw(key, F.lit("given"), below=len(given)))
-        full = F.when(F.contains("same", F.lit(" ")), F.concat_ws(" ", first, surname)).otherwise(surname)
-        fits = (F.col("kind") == kind) & (F.col("same").rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
-        name = F.when(fits, full).otherwise(name)
+        first = F.array_join(F.transform(F.sequence(F.lit(0), F.col("_try")), lambda i: F.get(
+            F.array(*map(F.lit, given)), _draw(key, "family", i.cast("string"), below=len(given)))), "-")
+        fits = F.col("same").rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
+        name = (F.when(fits & (F.col("kind") == kind), first).when(fits & (F.col("kind") == "surname"), surname)
+                .otherwise(name))
     return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", address)
             .when(F.col("kind").isin("phone", "card"), number)
             .when(F.col("kind") == "secret", each("0123456789", "abcdef")).otherwise(name))
 
 
 def choose(found: DataFrame, key: str) -> DataFrame:
-    """kind, same and surrogate: one for each value, no two alike and none a value of the texts."""
+    """kind, same and surrogate: one for each value, no two alike and none a value of the texts.
+
+    Surnames and given names are drawn apart: a surname differs from all others,
+    a given name from those of the same gender and surname.
+    """
     checkpoint_root(found.sparkSession)
-    values = found.select("kind", "same").distinct().withColumn("_try", F.lit(0)).checkpoint()
-    taken = values.select("kind", F.col("same").alias("surrogate"), F.lit(True).alias("_taken"))
+    wanted = found.select("kind", "same").distinct().checkpoint()
+    is_name, last = F.col("kind").startswith("name"), F.substring_index("same", " ", -1)
+    part = lambda kind, family, same: F.struct(kind.alias("kind"), family.alias("family"), same.alias("same"))
+    surname, whole = part(F.lit("surname"), F.lit(""), last), part(F.col("kind"), F.lit(""), F.col("same"))
+    given = part(F.col("kind"), last, F.substring_index("same", " ", 1))
+    parts = (F.when(~is_name, F.array(whole)).when(F.contains("same", F.lit(" ")), F.array(surname, given))
+             .otherwise(F.array(surname)))
+    values = wanted.select(F.explode(parts).alias("_part")).select("_part.*").distinct().withColumn("_try", F.lit(0)).checkpoint()
+    taken = values.select("kind", "family", F.col("same").alias("surrogate"), F.lit(True).alias("_taken"))
     open_, done = values, None
     while True:
         drawn = open_.withColumn("surrogate", _surrogate(key)).withColumn("_settled", F.lit(False))
         every = drawn if done is None else done.unionByName(drawn)
         # A settled value keeps its surrogate; among new ones the smallest value does.
-        first = every.groupBy("kind", "surrogate").agg(F.min(F.struct(~F.col("_settled"), "same")).alias("_first"))
-        judged = (every.join(first, ["kind", "surrogate"]).join(taken, ["kind", "surrogate"], "left")
+        first = every.groupBy("kind", "family", "surrogate").agg(F.min(F.struct(~F.col("_settled"), "same")).alias("_first"))
+        judged = (every.join(first, ["kind", "family", "surrogate"]).join(taken, ["kind", "family", "surrogate"], "left")
                   .withColumn("_settled", (F.col("_first.same") == F.col("same")) & F.col("_taken").isNull())
-                  .select("kind", "same", "_try", "surrogate", "_settled").checkpoint())
+                  .select("kind", "family", "same", "_try", "surrogate", "_settled").checkpoint())
         done = judged.where("_settled")
-        open_ = judged.where("NOT _settled").select("kind", "same", (F.col("_try") + 1).alias("_try"))
+        open_ = judged.where("NOT _settled").select("kind", "family", "same", (F.col("_try") + 1).alias("_try"))
         if open_.isEmpty():
-            return done.select("kind", "same", "surrogate")
+            break
+    surnames = done.where("kind = 'surname'").select(F.col("same").alias("family"), F.col("surrogate").alias("_last"))
+    firsts = done.where("family != ''").select("kind", "family", F.concat_ws(" ", "same", "family").alias("same"),
+                                               F.col("surrogate").alias("_first"))
+    names = (wanted.where(is_name).withColumn("family", last).join(surnames, "family").join(firsts, ["kind", "family", "same"], "left")
+             .select("kind", "same", F.concat_ws(" ", "_first", "_last").alias("surrogate")))
+    return done.where("family = '' AND kind != 'surname'").select("kind", "same", "surrogate").unionByName(names)
 
 
 def _written(value: Column, surrogate: Column) -> Column:
@@ -131,7 +175,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """All rows with ``text`` rewritten; adds ``entities``, the kind and surrogate of each place.
 
     Null texts stay null and have no entities. Equal values get equal
-    surrogates in all documents, and another key gives other surrogates.
+    surrogates in all documents, and another key gives other surrogates. A name
+    without a title is replaced where the same text has it, or its surname's
+    bearer, with one.
     """
     keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(NO_ID)), "_text": F.xxhash64("text")})
     found = entities(keyed)
@@ -141,7 +187,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
               .groupBy("_doc", "_text").agg(F.array_sort(F.collect_set("e")).alias("_found")))
     none = F.array().cast("array<struct<at:int,kind:string,surrogate:string>>")
     joined = keyed.join(by_doc, ["_doc", "_text"], "left").withColumn("entities", F.coalesce("_found", none))
-    between = F.split("text", f"(?:{PATTERN})", -1)
+    between = F.split("text", _pattern(), -1)
     rebuilt = F.array_join(F.transform(between, lambda part, i: F.concat(
         part, F.coalesce(F.get("entities", i).surrogate, F.lit("")))), "")
     return joined.withColumn("text", F.when(F.size("entities") == 0, F.col("text")).otherwise(rebuilt)).select(*docs.columns, "entities")

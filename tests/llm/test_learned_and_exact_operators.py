@@ -66,6 +66,24 @@ def test_surrogates_are_consistent_and_keep_formats(spark):
     assert not re.search("x.com|7713|10.20.30.40|Klara Berg|Иван Петров", text[1] + " " + text[2])
 
 
+def test_people_stay_linked_and_apart(spark):
+    # Made-up people.
+    rows = [(1, "Frau Klara Berg came. Klara Berg sat. Berg, not Bergen, spoke to Herr Berg and Herr Karl Berg."),
+            (2, "Mr John Smith met Mr Smith and Mrs Ann Smith. Smith left. Mr Jones stayed."), (3, "Berg and Smith"),
+            (4, " ".join(f"Mr {chr(65 + i)}o Lund," for i in range(26)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    given, name = r"([A-Z][\w-]+)", r"([A-Z][\w-]+) ([A-Z]\w+)"
+    first = re.fullmatch(rf"Frau {name} came\. \1 \2 sat\. \2, not Bergen, spoke to Herr \2 and Herr {given} \2\.", found[1].text)
+    assert first and first[1].split("-")[0] in surrogates.NAMES["name_f", "latin"]
+    assert first[3].split("-")[0] in surrogates.NAMES["name_m", "latin"]
+    assert [e.kind for e in found[1].entities] == ["name_f"] * 3 + ["name_m"] * 2
+    second = re.fullmatch(rf"Mr {name} met Mr \2 and Mrs {given} \2\. \2 left\. Mr (\w+) stayed\.", found[2].text)
+    assert second and len({first[2], second[2], second[4], "Berg", "Smith", "Jones"}) == 6
+    assert found[3].text == "Berg and Smith"
+    assert len({e.surrogate for e in found[4].entities}) == 26
+
+
 def test_toxic_words_of_a_rare_language(spark):
     # Made-up words: 12 of 500 toxic texts are in another language, whose toxic word has three letters.
     texts = ["you blorfing one"] * 488 + ["ti zuk mare"] * 12 + ["you kind one"] * 1400 + ["ti zuka mare"] * 100
