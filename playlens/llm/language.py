@@ -133,7 +133,7 @@ def fit(docs: DataFrame, vocabulary: Iterable[bytes], per_language: int = 1_000,
     """Learns from ``text`` and ``lang``; rows where either is null are left out.
 
     At most ``per_language`` texts of each language, picked by a hash of their
-    id, and their ``max_words`` most frequent words are used.
+    id, and the ``max_words`` most frequent words of each language are used.
     """
     labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("_size"))
@@ -154,8 +154,9 @@ def fit(docs: DataFrame, vocabulary: Iterable[bytes], per_language: int = 1_000,
             yield pa.record_batch([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()),
                                    pa.array(words.values(), pa.int64())], names=["lang", "word", "n"])
 
+    often = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = (rows.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "lang", "word").limit(max_words).toPandas())
+              .withColumn("_n", F.row_number().over(often)).where(F.col("_n") <= max_words).drop("_n").toPandas())
     counts["word"] = counts["word"].map(bytes)
     return learn(counts, Pieces.of(vocabulary))
 

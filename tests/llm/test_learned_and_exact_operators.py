@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
-from playlens.llm import near_duplicates, queries, surrogates, tokens, toxicity
+from playlens.llm import language, near_duplicates, queries, surrogates, tokens, toxicity
 from playlens.llm.common import read_table
 
 
@@ -101,6 +101,15 @@ def test_languages_on_held_out_rows(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
 
 
+def test_rare_languages_keep_their_words(spark):
+    # Made-up texts: every word of the frequent language occurs more often than any of the rare one.
+    texts = [("the cat and the dog", "en")] * 20 + [("kissa ja koira", "fi")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.fit(docs, [], max_words=3)
+    assert model.languages == ("en", "fi")
+    assert [r.lang_pred for r in language.identify(docs, model).collect()] == [lang for _, lang in texts]
+
+
 def test_language_model_beats_word_counts(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rows = {r.doc_id: r for r in queries.score_language_model(spark, root).collect()}
