@@ -103,9 +103,10 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     inside shared passages of ten words, or inside a whole shorter item),
     spans (word ranges found, end exclusive) and item_ids (strings, sorted).
     Null and empty texts have no words and no hits; an item without words
-    never occurs. Equal rows are all returned.
+    never occurs. Items without an id count for n_hit and spans, but item_ids
+    can't name them. Equal rows are all returned.
     """
-    prints = _item_prints(items).where("item_id IS NOT NULL").distinct()
+    prints = _item_prints(items).distinct()
     # Both are bounded: one value per filter slot, and lengths below ten.
     slots = prints.select(F.pmod("_print", F.lit(FILTER_SLOTS)).alias("s")).distinct().toPandas()["s"]
     short = sorted(r[0] for r in prints.where(f"_span < {SPAN}").select("_span").distinct().collect())

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
-from playlens.llm import language, near_duplicates, queries, surrogates, tokens, toxicity
+from playlens.llm import decontamination, language, near_duplicates, queries, surrogates, tokens, toxicity
 from playlens.llm.common import read_table
 
 
@@ -31,6 +31,16 @@ def test_tokens_equal_whole_text_encoding(spark, odd_dir):
         (1, "It's  naïve 12!\n".encode(), "It's  naïve 12!\n".encode()), (2, b"", b"")}
 
 
+def test_items_without_an_id_are_found(spark):
+    # Made-up texts.
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, f"so {passage} end"), (2, "a brief one"), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), (None, "brief one"), ("b", "brief")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids) for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {1: (11, []), 2: (2, ["b"]), 3: (0, [])}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_classes_equal_all_pairs_comparison(spark):
     base = " ".join(f"w{i}" for i in range(60))
     texts = [base, base, base + " more words", base.replace("w59", "x"), "short", "short", "", None, "a b c d e f",

@@ -72,14 +72,14 @@ def test_find_benchmark_passages(spark, root):
     for item, text in read_table(spark, root, "benchmark").select("item_id", "text").collect():
         w = words(text)
         for i in range(max(1, len(w) - 9)):
-            if w and item is not None:
-                windows[tuple(w[i:i + 10])].add(str(item))
+            if w:
+                windows[tuple(w[i:i + 10])] |= set() if item is None else {str(item)}
     sizes, expected = {len(w) for w in windows}, []
     for doc, text in texts(spark, root):
         w, hit, items = words(text), set(), set()
         for n in sizes:
             for i in range(len(w) - n + 1):
-                if found := windows.get(tuple(w[i:i + n])):
+                if (found := windows.get(tuple(w[i:i + n]))) is not None:
                     hit |= set(range(i, i + n))
                     items |= found
         expected.append((doc, len(w), len(hit), len(items), sha(",".join(sorted(items))), bool(hit)))
