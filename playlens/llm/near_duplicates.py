@@ -137,12 +137,12 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """doc_id, text_a, text_b (hashes of the text), class_id and n_links for every row.
+    """doc_id, text_a, text_b (hashes of the text), class_id and n_tested_links for every row.
 
     Two different texts are linked when their shingle multisets share at least
     ``similarity`` of their union; classes are what links connect, and class_id
     is the smallest doc_id inside. Equal texts always share a class, null and
-    empty ones too. n_links counts a text's confirmed links, not all similar
+    empty ones too. n_tested_links counts a text's confirmed links, not all similar
     pairs: inside a class, links that would join nothing new are not tested.
     """
     checkpoint_root(docs.sparkSession)
@@ -192,14 +192,15 @@ def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         links = links.union(more).checkpoint()
         labels = connected(nodes, links)
 
-    degree = (links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links")))
+    degree = (links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count("*").alias("n_tested_links")))
     first = nodes.select(F.col("node").alias("label"), F.col("_first").alias("class_id"))
-    named = labels.join(first, "label").join(degree, "node", "left").select("node", "class_id", "n_links")
+    named = labels.join(first, "label").join(degree, "node", "left").select("node", "class_id", "n_tested_links")
     found = (nodes.join(named, "node", "left")
-             .select("_a", "_b", F.coalesce("class_id", "_first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+             .select("_a", "_b", F.coalesce("class_id", "_first").alias("class_id"),
+                     F.coalesce("n_tested_links", F.lit(0)).alias("n_tested_links")))
     return (docs.select("doc_id", "_a", "_b").join(found, ["_a", "_b"])
             .select("doc_id", F.col("_a").alias("text_a"), F.col("_b").alias("text_b"),
-                    F.nullif("class_id", F.lit(NO_ID)).alias("class_id"), "n_links"))
+                    F.nullif("class_id", F.lit(NO_ID)).alias("class_id"), "n_tested_links"))
 
 
 def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -74,9 +74,9 @@ def tokenize_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
 
 
 def classify_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate class of every document and how many links its text has."""
+    """Near-duplicate class of every document and how many links of its text were tested and hold."""
     found = near_duplicates.classes(read_table(spark, root, "documents"))
-    return found.select("doc_id", "class_id", "n_links")
+    return found.select("doc_id", "class_id", "n_tested_links")
 
 
 def identify_languages(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

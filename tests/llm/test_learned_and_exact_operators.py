@@ -59,6 +59,7 @@ def test_classes_equal_all_pairs_comparison(spark):
     assert [found[i] for i in range(len(texts))] == label
     assert near_duplicates.keep_first(docs).count() == len(set(label))
     assert near_duplicates.classes(docs.limit(0)).count() == 0
+    assert near_duplicates.classes(docs).columns == ["doc_id", "text_a", "text_b", "class_id", "n_tested_links"]
 
 
 def test_surrogates_are_consistent_and_keep_formats(spark):
