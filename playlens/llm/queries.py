@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm import (
-    decontamination, language, line_dedup, near_duplicates, neural_lm, quality_rules, sharding,
-    surrogates, tokens, toxicity,
+    collocations, decontamination, divergence, language, line_dedup, near_duplicates, neural_lm, packing,
+    quality_rules, sharding, surrogates, tokens, toxicity,
 )
 from playlens.llm.common import in_fold, read_table
 
@@ -102,3 +102,21 @@ def replace_personal_data(spark: SparkSession, root: str, key: str = "rotate thi
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     done = surrogates.replace_personal_data(docs, key)
     return done.select("doc_id", F.size("entities").alias("n_entities"), "text", "entities")
+
+
+def pack_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    with open(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        pieces = packing.pack(read_table(spark, root, "documents"), file.read())
+    return pieces.select("doc_id", "start", F.expr("cast(octet_length(tokens) div 4 as long)").alias("length"),
+                         F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and by which terms."""
+    return divergence.audit(read_table(spark, root, "documents"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, for each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
