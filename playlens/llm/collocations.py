@@ -245,6 +245,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     score = F.call_function("div", wide["a"] * wide["a"] * F.lit(1_000_000).cast("decimal(7,0)"), wide["l"] * wide["r"])
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (weakest.select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(order).cast("long"))
+    return (weakest.select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= top).join(sizes, "lang")
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ TOGETHER, BYTES = 2000, 64_000_000
 GRAIN = 128
 #: Words remembered with their ids, and the longest of them in bytes.
 MEMORY, LONG = 1_000_000, 64
+#: The first character after the precomposed Latin letters.
+LATIN_END = "\u0250"
+#: Byte-level vocabularies spell bytes without a visible character by those from 256 on.
+VISIBLE = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class Words(dict):
@@ -41,14 +46,23 @@ class Words(dict):
         self.coder.encode_special_tokens = True  # a text that spells one is still text
         self.coder.no_truncation()
         self.coder.no_padding()
+        self.merge = self.coder.model.tokenize
         self.end_marks = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL).fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
-        parts = self.end_marks(word)
-        if parts:
+        text = word.decode()
+        plain = word.isalpha()  # ASCII letters alone
+        if plain or text.isalpha() and max(text) < LATIN_END and text.lower().isalpha():
+            lower = text.lower()  # no other normalising and no splitting needed
+            if text != lower:
+                ids = self[lower.encode()]
+            else:
+                spelled = text if plain else word.decode("latin-1").translate(VISIBLE)
+                ids = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+        elif parts := self.end_marks(word):
             ids = self[parts[1]] + self[parts[2]]
         else:
-            ids = np.array(self.coder.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.coder.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG:
             self[word] = ids
         return ids
