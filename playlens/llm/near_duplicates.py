@@ -136,6 +136,34 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
+def _may_reach(texts: DataFrame, similarity: float) -> DataFrame:
+    """x and y: every pair of ``texts`` (node, label, items) with different labels that can be similar enough.
+
+    With the elements of all texts in one order, from rare to common, two similar
+    texts share one of their first elements, and what follows the shared one must
+    suffice for the overlap. No pair is left out that reaches the similarity.
+    """
+    each = texts.select("node", "label", F.size("items").alias("size"), F.explode("items").alias("element"))
+    often = each.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (each.join(often, "element").groupBy("node", "label", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("common")))
+    # Elements that no other text has come first, so only their number matters.
+    alone = F.col("size") - F.size("common")
+    first = F.floor((1 - similarity) * F.col("size") + 1e-9) + 1
+    start = (ranked.withColumns({"alone": alone, "first": first}).where("first > alone")
+             .select("node", "label", "size", "alone", F.posexplode(F.slice("common", F.lit(1), (F.col("first") - F.col("alone")).cast("int"))))
+             .select("node", "label", "size", F.col("col.element").alias("element"), (F.col("alone") + F.col("pos")).alias("at"))
+             .checkpoint())
+    # A text needs fewer of its first elements to meet the longer ones.
+    share = similarity / (1 + similarity)
+    short = start.where(F.col("at") <= F.col("size") * (1 - 2 * share) + 1e-9).select("element", *(F.col(c).alias(f"_{c}") for c in ("node", "label", "size", "at")))
+    after = F.least(F.col("size") - F.col("at"), F.col("_size") - F.col("_at"))
+    return (start.join(short, "element")
+            .where((F.col("label") != F.col("_label")) & (F.struct("_size", "_node") < F.struct("size", "node"))
+                   & (F.col("_size") >= similarity * F.col("size")) & (after >= share * (F.col("size") + F.col("_size")) - 1e-9))
+            .select(F.least("node", "_node").alias("x"), F.greatest("node", "_node").alias("y")).distinct())
+
+
 def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, text_a, text_b (hashes of the text), class_id and n_tested_links for every row.
 
@@ -146,16 +174,18 @@ def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs: inside a class, links that would join nothing new are not tested.
     """
     checkpoint_root(docs.sparkSession)
-    docs = _keyed(docs)
+    docs = _keyed(docs.select("doc_id", "text"))
     signed = (docs.select("_doc", "_a", "_b", "text")
               .mapInArrow(_bands, "_doc long, _a long, _b long, bands array<long>"))
     # One node for each distinct text, however many copies it has.
     distinct = signed.groupBy("_a", "_b").agg(F.min("_doc").alias("_first"), F.any_value("bands").alias("bands"))
     nodes = number_rows(distinct, ["_first", "_a", "_b"])[0].withColumnRenamed("row_number", "node")
     rows = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    hubs = (rows.groupBy("band", "value").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
-            .where("hub != _last").drop("_last"))
-    shared = rows.join(hubs, ["band", "value"]).checkpoint()
+    buckets = rows.groupBy("band", "value").agg(F.count("*").alias("inside")).where("inside > 1")
+    shared = rows.join(buckets, ["band", "value"]).checkpoint()
+    # A bucket's hub is the text that meets most others: of edited copies, the one nearest to the original.
+    central = shared.groupBy("node").agg(F.struct(F.sum("inside"), -F.col("node")).alias("central"))
+    hubs = shared.join(central, "node").groupBy("band", "value").agg(F.max_by("node", "central").alias("hub"))
 
     # Every text that shares a band with another, as a multiset of shingles.
     wanted = shared.select("node").distinct().join(nodes, "node").select("node", F.col("_first").alias("_doc"), "_a", "_b")
@@ -171,25 +201,18 @@ def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         both = pairs.join(right, "y").join(left, "x").where(fits)
         return both.where(common >= similarity * (F.size("_x") + F.size("_y") - common)).select("x", "y")
 
-    # First each text against the smallest of its bucket: a bucket of n copies gives n - 1 pairs.
-    stars = shared.where("node != hub").select(F.col("hub").alias("x"), F.col("node").alias("y")).distinct()
+    # First each text against the hub of its bucket: a bucket of n texts gives n - 1 pairs.
+    stars = (shared.join(hubs, ["band", "value"]).where("node != hub")
+             .select(F.least("hub", "node").alias("x"), F.greatest("hub", "node").alias("y")).distinct())
     links = confirm(stars).checkpoint()
-    labels = connected(nodes, links)
-    # Then, where a bucket still spans several classes, all pairs across them:
-    # texts outside the bucket's largest class against the whole bucket.
-    now = (shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-           .select("band", "value", "node", "label"))
-    parts = now.groupBy("band", "value", "label").agg(F.count("*").alias("_n"))
-    largest = (parts.groupBy("band", "value").agg(F.max_by("label", F.struct("_n", "label")).alias("_main"), F.count("*").alias("_k"))
-               .where("_k > 1").drop("_k"))
-    mixed = now.join(largest, ["band", "value"]).checkpoint()
-    outside = mixed.where("label != _main").select("band", "value", F.col("node").alias("_node"), F.col("label").alias("_label"))
-    across = (mixed.join(outside, ["band", "value"]).where("label != _label")
-              .select(F.least("node", "_node").alias("x"), F.greatest("node", "_node").alias("y")).distinct()
-              .join(stars, ["x", "y"], "left_anti"))
-    more = confirm(across).checkpoint()
+    labels = connected(nodes, links).checkpoint()
+    # Then, where a bucket still spans several classes, all pairs across them that can be similar.
+    now = (shared.join(labels, "node", "left").select("band", "value", "node", F.coalesce("label", "node").alias("label")))
+    mixed = now.groupBy("band", "value").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a != _b")
+    open_texts = now.join(mixed, ["band", "value"], "left_semi").select("node", "label").distinct()
+    more = confirm(_may_reach(items.join(open_texts, "node"), similarity)).checkpoint()
     if not more.isEmpty():
-        links = links.union(more).checkpoint()
+        links = links.union(more).distinct().checkpoint()
         labels = connected(nodes, links)
 
     degree = (links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count("*").alias("n_tested_links")))
@@ -210,4 +233,5 @@ def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                         F.col("text_b").alias("_b"), F.col("class_id").alias("_class"))
     # Repeated ids may hold several texts of a class: the smallest hash stays.
     one = kept.groupBy("_doc", "_class").agg(F.min(F.struct("_a", "_b")).alias("_t")).select("_doc", "_t.*")
-    return _keyed(docs).join(one, ["_doc", "_a", "_b"]).dropDuplicates(["_doc", "_a", "_b"]).select(*docs.columns)
+    whole = _keyed(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row")))
+    return whole.join(one, ["_doc", "_a", "_b"]).dropDuplicates(["_doc", "_a", "_b"]).select("_row.*")
