@@ -112,9 +112,13 @@ def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
 
     counts = (texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    # Words by powers of two of their count tell from which count on they are few enough.
+    steps = counts.groupBy(F.floor(4 * F.log2("n")).alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
+    reach = np.searchsorted(np.cumsum([r.words for r in steps]), frequent, side="right")
+    lowest = steps[reach - 1].step if reach else np.iinfo(np.int32).max
+    top = counts.where((F.floor(4 * F.log2("n")) >= F.lit(int(lowest))) | (F.col("word") == F.lit(END))).toArrow()
     # The end comes first, so that it always has a class of its own.
-    ranked = sorted(((bytes(r.word), r.n) for r in top), key=lambda x: x[0] != END)
+    ranked = sorted(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True), key=lambda x: (x[0] != END, -x[1], x[0]))
     known = {w: (n, i if i < OWN else shared_class(w)) for i, (w, n) in enumerate(ranked)}
     own_words = spark.createDataFrame([(bytearray(w),) for w, _ in ranked[:OWN]], "word binary")
     crc = F.crc32(F.substring("word", -2, 2)) % SHARED
