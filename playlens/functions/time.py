@@ -23,7 +23,7 @@ ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 # or a space and anything.
 DAY_PATTERN = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})([T ].*)?$"
 # A strict yyyy-MM-dd day, as used to name landing partitions.
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,6 +37,13 @@ def parse_instant(c: Column | str) -> Column:
     return F.when(t.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
+def parse_instant_or_day(c: Column | str) -> Column:
+    """The same, where a day alone means its midnight."""
+    t = strip_ws(_col(c))
+    day = F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), t.try_cast("date").cast("timestamp"))
+    return F.coalesce(parse_instant(c), day)
+
+
 def is_valid_instant(c: Column | str) -> Column:
     """Validity rule of the quality report: an instant, or a day alone."""
     t = strip_ws(_col(c))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from playlens import session
 from playlens.operators import approx, audience, channels, cursor, daily, quality, responses
-from playlens.operators import dedup, urls, visitors
+from playlens.operators import dedup, repair, urls, visitors
 from playlens.plans import gold
 from playlens.sources import tables
 
 # Parameters of the fixed-window jobs.
 RUN_DATE = "2026-03-30"
+BACKFILL_START, BACKFILL_END = "2026-03-02", "2026-03-08"
 FILTER_START, FILTER_END = "2026-02-01", "2026-02-14"
 
 
@@ -485,6 +486,101 @@ def landing_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.landing_audit(pages, landed_records(pages))
 
 
+# --- fetching, from prepared replies ------------------------------------------
+
+def _fetch(spark: SparkSession, root: str, *datasets: str) -> DataFrame:
+    """Fetch the next run's requests once, stage the responses and return them."""
+    from playlens.plans.ingest import stage_responses
+    from playlens.sources.replay import replay_responses
+    _prep(spark)
+    window = cursor.ingest_window(tables.ingest_cursor(spark, root), RUN_DATE)
+    plan = (cursor.plan_requests(tables.tracked_media(spark, root), window).where(F.col("dataset").isin(*datasets))
+            .withColumn("run_at", F.lit(f"{RUN_DATE} 08:00:00").cast("timestamp")))
+    staged = stage_responses(replay_responses(plan, tables.canned_replies(spark, root)), session.scratch_path(spark, "fetched"))
+    return staged.select("media_id", "dataset", "page", "attempts", "http_status", "outcome", "error", "body",
+                         "window_start", "window_end")
+
+
+def api_media_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The metadata object of every tracked media, as the next run fetches it."""
+    return _fetch(spark, root, "metadata")
+
+
+def api_daily_stats_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The daily statistics of every tracked media over the next run's window."""
+    return _fetch(spark, root, "stats_by_date")
+
+
+def api_events_paged_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Every events page of every tracked media over the next run's window."""
+    return _fetch(spark, root, "events")
+
+
+def api_fetch_retry_status(spark: SparkSession, root: str) -> DataFrame:
+    """Tries, status and outcome of every page that the next run fetches."""
+    return _fetch(spark, root, *responses.DATASETS).drop("body")
+
+
+def backfill_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch and land one past week again for all tracked media; the cursor stays."""
+    from playlens.plans import ingest
+    from playlens.sources.replay import replay_responses
+    _prep(spark)
+    base = session.scratch_path(spark, "backfill")
+    replies = tables.canned_replies(spark, root)
+    return ingest.backfill(spark, tables.tracked_media(spark, root), tables.ingest_cursor(spark, root), None,
+                           BACKFILL_START, BACKFILL_END, f"{base}/raw", f"{base}/staged", cursor_path=f"{base}/cursor",
+                           fetch=lambda plan: replay_responses(plan, replies))
+
+
+def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job: ingest the open window, rebuild gold if all of it came; returns the daily fact."""
+    from playlens.plans.scheduled import scheduled_refresh as run
+    from playlens.sources.replay import replay_responses
+    _prep(spark)
+    base = session.scratch_path(spark, "daily")
+    cursor_path, gold_root = f"{base}/cursor", f"{base}/gold"
+    tables.ingest_cursor(spark, root).write.parquet(cursor_path)
+    history, replies = _raw_tables(spark, root), tables.canned_replies(spark, root)
+    if not run(spark, tables.tracked_media(spark, root), spark.read.parquet(cursor_path), lambda plan: replay_responses(plan, replies),
+               history, f"{base}/raw", gold_root, cursor_path, RUN_DATE):
+        # No earlier run has left gold tables here, so they are built from the raw data as it was.
+        from playlens.plans.refresh import refresh_gold as refresh
+        refresh(spark, history, gold_root)
+    from playlens.sinks.gold import gold_scan
+    return gold_scan(spark, gold_root, "fact_media_engagement_daily")
+
+
+# --- upkeep of the event layer --------------------------------------------------
+
+def clean_play_events(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per play event; rows of no use go to a quarantine table with their reason."""
+    _prep(spark)
+    base = session.scratch_path(spark, "clean-events")
+    clean, unusable = repair.clean_play_events(tables.play_events(spark, root))
+    unusable.write.parquet(f"{base}/quarantine")
+    clean.write.parquet(f"{base}/events")
+    return spark.read.parquet(f"{base}/events")
+
+
+def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days that each media still lacks after failed or too early runs: what a backfill has to cover."""
+    _prep(spark)
+    return repair.ingest_gaps(tables.api_responses(spark, root))
+
+
+def repair_event_days(spark: SparkSession, root: str) -> DataFrame:
+    """Restore events lost from days that a later run overwrote with a few late ones."""
+    from playlens.plans.ingest import repair_event_days as mend
+    return mend(spark, tables.api_responses(spark, root), _replay(spark, root, "events"))
+
+
+def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the API has sent, with its types, records and first and last run."""
+    _prep(spark)
+    return repair.payload_field_inventory(tables.api_responses(spark, root))
+
+
 # --- gold refresh, serving ------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

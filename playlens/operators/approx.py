@@ -22,7 +22,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_daily_visitors(play_events: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct visitors and exact rows per media and event day."""
-    visitors = F.theta_sketch_estimate(F.theta_sketch_agg("visitor_key", log_size))
+    key = F.concat(F.lit("v"), "visitor_key")  # sketches skip empty text
+    visitors = F.theta_sketch_estimate(F.theta_sketch_agg(key, log_size))
     return (play_events.groupBy("media_id", parse_day("received_at").alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.coalesce(visitors, F.lit(0)).cast("double").alias("visitors_approx")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions import classify_channel, parse_day, parse_instant, watch_time_hours
+from playlens.functions import classify_channel, parse_day, parse_instant, parse_instant_or_day, watch_time_hours
 from playlens.operators.daily import daily_event_audience, daily_play_rate
 from playlens.operators.dedup import keep_greatest
 from playlens.operators.urls import top_embed_url
@@ -25,7 +25,7 @@ def project_media(raw_media: DataFrame) -> DataFrame:
         F.col("hashed_id").alias("media_id"),
         F.col("name").alias("title"),
         F.col("duration").alias("duration_secs"),
-        parse_instant("created").alias("created_at"),
+        parse_instant_or_day("created").alias("created_at"),
     )
 
 
@@ -56,7 +56,7 @@ def dim_visitor(raw_events: DataFrame) -> DataFrame:
     """Visitor dimension: address, location and device of the latest event."""
     df = raw_events.select(
         F.col("visitor_key").alias("visitor_id"),
-        parse_instant("received_at").alias("_ts"), "event_key",
+        parse_instant("received_at").alias("_ts"), "event_key", "received_at",
         F.col("ip").alias("ip_address"), "country", "region", "city",
         F.col("user_agent_details.browser").alias("browser"),
         F.col("user_agent_details.platform").alias("platform"),
@@ -65,7 +65,7 @@ def dim_visitor(raw_events: DataFrame) -> DataFrame:
     fields = ["ip_address", "country", "region", "city", "browser", "platform", "is_mobile"]
     # Copies of one event tie on (time, key); the remaining columns make the
     # choice total, so the result never depends on input order.
-    return keep_greatest(df, "visitor_id", ["_ts", "event_key", *fields], fields)
+    return keep_greatest(df, "visitor_id", ["_ts", "event_key", "received_at", *fields], fields)
 
 
 def fact_visitor_events(raw_events: DataFrame, durations: DataFrame) -> DataFrame:

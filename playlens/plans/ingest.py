@@ -16,7 +16,7 @@ which is what applying the runs one after another in time order gives.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playlens.operators.cursor import run_commits
+from playlens.operators.repair import overwritten_events
 from playlens.operators.responses import (REQUEST_KEY, dedupe_pages, landed_records,
                                           request_status)
-from playlens.sinks.landing import DATASETS, land_records, partition_owners
+from playlens.session import checkpoint_root
+from playlens.sinks.landing import DATASETS, land_records, overwrite_partitions, partition_owners
 from playlens.sources.raw import (raw_events_scan, raw_media_scan, raw_stats_scan,
                                   read_json_tree)
 
@@ -101,6 +103,30 @@ def land_runs(spark: SparkSession, staged: DataFrame, raw_root: str,
     return records
 
 
+def repair_event_days(spark: SparkSession, staged: DataFrame, raw_root: str) -> DataFrame:
+    """Restore events that later landings of a few late ones pushed out of their day.
+
+    Only partitions that gain records are rewritten, whole payloads kept. Returns one row for each
+    of them with its records before (landed_records) and those gained; a second repair finds none.
+    """
+    checkpoint_root(spark)
+    due = overwritten_events(staged).checkpoint()
+    minimal = StructType([StructField("_x", StringType())])
+    landed = (read_json_tree(spark, f"{raw_root.rstrip('/')}/events", minimal, layout="lines")
+              .groupBy("media_id", "date").agg(F.count(F.lit(1)).alias("landed_records"))
+              .select(F.col("media_id").alias("_m"), F.col("date").alias("_d"), "landed_records"))
+    counts = due.groupBy("media_id", "date").agg(F.count(F.lit(1)).alias("_due"))
+    same = (F.col("media_id") == F.col("_m")) & F.col("date").eqNullSafe(F.col("_d"))
+    # Cut off from the tree, whose partitions the next step replaces.
+    gains = (counts.join(landed, same).where("_due > landed_records")
+             .select("media_id", "date", "landed_records", (F.col("_due") - F.col("landed_records")).alias("restored_records"))
+             .checkpoint())
+    keys = gains.select(F.col("media_id").alias("_m"), F.col("date").alias("_d"))
+    repaired = due.join(keys, same, "left_semi").select("payload", "media_id", "date")
+    overwrite_partitions(repaired.hint("rebalance", "media_id", "date"), f"{raw_root.rstrip('/')}/events")
+    return gains
+
+
 def landed_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per landed partition: dataset, media_id, date, records and last run."""
     minimal = StructType([StructField("_x", StringType())])
@@ -190,13 +216,14 @@ def run_ingest(spark: SparkSession, tracked: DataFrame, cursor: DataFrame,
 def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transport_factory,
              start: str, end: str, raw_root: str, staging_path: str,
              cursor_path: str | None = None, parallelism: int | None = None,
-             sleep=None) -> DataFrame:
+             sleep=None, fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Re-ingest [start, end] for all tracked media; the cursor never moves back.
 
     The backfill lands like a normal run. A cursor row is appended only if
     every request succeeded, the range starts no later than the day after the
     cursor, so that no day is skipped, and it ends after the cursor. The new
     cursor is never later than yesterday: the open day is fetched again.
+    ``fetch``, from requests to response rows, takes the place of the transport.
     """
     from playlens.operators.cursor import DEFAULT_START, cursor_status
     from playlens.sources.api import fetch_responses
@@ -207,7 +234,7 @@ def backfill(spark: SparkSession, tracked: DataFrame, cursor: DataFrame, transpo
                     F.lit(end).cast("date").alias("window_end"))
             .withColumn("run_at", F.current_timestamp()))
     kwargs = {"sleep": sleep} if sleep else {}
-    fetched = fetch_responses(plan, transport_factory, parallelism=parallelism, **kwargs)
+    fetched = fetch(plan) if fetch else fetch_responses(plan, transport_factory, parallelism=parallelism, **kwargs)
     staged = stage_responses(with_response_ids(fetched), staging_path)
     audit = incremental_ingest(spark, staged, raw_root)
     if cursor_path:

@@ -67,6 +67,8 @@ TABLE_COLUMNS = {
     "api_responses": ["response_id", "run_at", "window_start", "window_end", "media_id",
                       "dataset", "page", "attempts", "http_status", "outcome", "error",
                       "body", "fetched_at"],
+    "canned_replies": ["window_start", "window_end", "media_id", "dataset", "page", "attempt",
+                       "http_status", "error", "body"],
     "tracked_media": ["media_id", "label", "added_at"],
     "ingest_cursor": ["committed_at", "last_date"],
 }

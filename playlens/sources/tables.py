@@ -1,7 +1,7 @@
 """Input tables of a deployment, stored as Parquet under one root folder.
 
 ``root`` holds ``play_events``, ``media_meta``, ``daily_stats``,
-``api_responses``, ``tracked_media`` and ``ingest_cursor``, each as
+``api_responses``, ``canned_replies``, ``tracked_media`` and ``ingest_cursor``, each as
 ``{root}/{name}.parquet``. Each reader selects the declared columns only, so
 Parquet column pruning applies from the first operator on.
 """
@@ -48,3 +48,7 @@ def tracked_media(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_cursor(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ingest_cursor")
+
+
+def canned_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "canned_replies")

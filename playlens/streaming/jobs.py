@@ -157,12 +157,12 @@ def visitor_latest(events: DataFrame, table_path: str, checkpoint: str,
     fields = ["ip_address", "country", "region", "city", "browser", "platform", "is_mobile"]
     rows = events.select(
         F.col("visitor_key").alias("visitor_id"),
-        parse_instant("received_at").alias("_ts"), "event_key",
+        parse_instant("received_at").alias("_ts"), "event_key", "received_at",
         F.col("ip").alias("ip_address"), "country", "region", "city",
         F.col("user_agent_details.browser").alias("browser"),
         F.col("user_agent_details.platform").alias("platform"),
         F.col("user_agent_details.mobile").alias("is_mobile"))
-    order = F.struct("_ts", "event_key", *fields)
+    order = F.struct("_ts", "event_key", "received_at", *fields)
     latest = (rows.groupBy("visitor_id")
               .agg(F.max_by(F.struct(*fields), order).alias("_v"))
               .select("visitor_id", *[F.col(f"_v.{c}").alias(c) for c in fields]))
