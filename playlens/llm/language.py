@@ -8,7 +8,6 @@ probabilities are learned by expectation maximisation from labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,7 +23,6 @@ PIECE, PART = 6, 32
 #: Words a task remembers before it starts afresh.
 MEMORY = 500_000
 _SLOT_BITS = 22
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than lower-case letters separate words.
 _TO_WORDS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -178,7 +176,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 index, chances = {}, chances[:0]
             places = []
             for text in batch:
-                letters = model.languages and text is not None and _LETTER.search(text)
+                letters = model.languages and text is not None and any(map(str.isalpha, text))
                 places.append([index.setdefault(w, len(index)) for w in words_of(text)] if letters else [])
             fresh = list(index)[len(chances):]
             chances = np.concatenate([chances, model.log_chances(fresh, table)])

@@ -79,7 +79,7 @@ def features(text: str | None, matcher: ahocorasick.Automaton) -> tuple[float, f
     folded, hits, harmless = fold(text), [], []
     for end, (size, weight) in matcher.iter(folded):
         start = end - size + 1
-        if weight is not None and size < STEMS.start and folded[end + 1:end + 2].isalpha():
+        if (weight is None or size < STEMS.start) and folded[end + 1:end + 2].isalpha():
             continue
         # Signs such as "$" fold to letters, so a word's start is judged on the text itself.
         if start == 0 or not text[start - 1].isalnum():

@@ -119,6 +119,8 @@ def test_rare_languages_keep_their_words(spark):
     model = language.fit(docs, [], max_words=3)
     assert model.languages == ("en", "fi")
     assert [r.lang_pred for r in language.identify(docs, model).collect()] == [lang for _, lang in texts]
+    unknown = spark.createDataFrame([(1, "5½ ² _"), (2, None), (3, "")], "doc_id long, text string")
+    assert [(r.lang_pred, r.score) for r in language.identify(unknown, model).collect()] == [("und", 0.0)] * 3
 
 
 def test_language_model_beats_word_counts(spark, data_dir):
