@@ -9,12 +9,14 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens import session
 from playlens.operators import approx, audience, channels, cursor, daily, quality, responses
-from playlens.operators import dedup, repair, urls, visitors
+from playlens.operators import dedup, history, privacy, repair, urls, visitors
 from playlens.plans import gold
 from playlens.sources import tables
 
@@ -666,3 +668,22 @@ def media_launch_week(spark: SparkSession, root: str) -> DataFrame:
     media = gold.media_records(tables.media_meta(spark, root))
     return channels.media_launch_week(tables.play_events(spark, root),
                                       media.withColumn("channel", rule("title")))
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, media, visitors and mean share watched per advertising campaign."""
+    _prep(spark)
+    return audience.campaign_performance(tables.play_events(spark, root))
+
+
+def media_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each media's metadata with the time it was valid."""
+    _prep(spark)
+    return _written(spark, "media_history", history.media_history(tables.api_responses(spark, root)))
+
+
+def anonymise_old_events(spark: SparkSession, root: str) -> DataFrame:
+    """Play events without personal data once they are thirty days old."""
+    _prep(spark)
+    done = privacy.anonymise_old_events(tables.play_events(spark, root), RUN_DATE, secrets.token_hex(32))
+    return _written(spark, "play_events_anonymised", done)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions import parse_instant
+from playlens.functions import parse_instant, strip_ws
 
 
 def _audience_aggs() -> list[Column]:
@@ -123,3 +123,35 @@ def channel_audience_overlap(play_events: DataFrame, media: DataFrame) -> DataFr
                         F.sum("_events").alias("_events")))
     return (per_visitor.groupBy("channels")
             .agg(F.count(F.lit(1)).alias("visitors"), F.sum("_events").alias("events")))
+
+
+CAMPAIGN_TAGS = ("utm_source", "utm_medium", "utm_campaign")
+
+
+def _decoded(value: Column) -> Column:
+    """Percent-decoded text; what is no valid encoding of UTF-8 text stays as written."""
+    # Bytes that are no UTF-8 decode to U+FFFD, which a value may also hold rightly.
+    probe = F.try_url_decode(F.regexp_replace(value, "(?i)%EF%BF%BD|\ufffd", "x"))
+    broken = value.rlike("%(?![0-9A-Fa-f]{2})") | probe.contains("\ufffd")
+    return F.when(broken, value).otherwise(F.try_url_decode(value))
+
+
+def _campaign_tag(params: Column, tag: str) -> Column:
+    """The first value of a query parameter that isn't empty, cleaned; NULL without one."""
+    own = F.filter(params, lambda p: F.lower(p).startswith(f"{tag}="))
+    values = F.transform(own, lambda p: F.lower(strip_ws(_decoded(F.substring(p, len(tag) + 2, 2**31 - 1)))))
+    return F.get(F.filter(values, lambda v: v != ""), 0)
+
+
+def campaign_performance(play_events: DataFrame) -> DataFrame:
+    """Plays, media, visitors and mean share watched per advertising campaign.
+
+    A campaign is the combination of tags in the page address's query; plays
+    without any are a group of their own.
+    """
+    params = F.split(F.regexp_extract("embed_url", r"^[^?#]*\?([^#]*)", 1), "&")
+    return (play_events.select("media_id", "visitor_key", "percent_viewed",
+                               *[_campaign_tag(params, tag).alias(tag) for tag in CAMPAIGN_TAGS])
+            .groupBy(*CAMPAIGN_TAGS)
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("media_id").alias("media"),
+                 F.count_distinct("visitor_key").alias("visitors"), F.avg("percent_viewed").alias("avg_watched")))
