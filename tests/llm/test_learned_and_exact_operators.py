@@ -112,11 +112,30 @@ def test_languages_on_held_out_rows(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
 
 
+def test_word_chances_sum_over_all_cuts():
+    # A made-up vocabulary with a long piece and one that ends inside a letter.
+    vocabulary = [" long", "longer", "er", "é"[:1].encode(), " überlan".encode(), b" \xc3", b"12"]
+    pieces = language.Pieces.of(vocabulary := [v.encode() if isinstance(v, str) else v for v in vocabulary])
+    words = ["longer", "überlang", "x", "漢字" * 500]
+    chance = language.learn(words, np.array([3.0, 1, 2, 1]), pieces)
+    assert math.isclose(np.exp(chance).sum(), 1)
+    number = lambda piece: np.searchsorted(pieces.hashes, language._rolling(np.frombuffer(piece, np.uint8)[None])[-1, 0])
+    known = {bytes([b]) for b in range(256)} | set(vocabulary) - {b"12"}
+    found = language.Model(("a",), pieces, chance[:, None]).log_chances(words)[:, 0]
+    for word, total in zip(words[:3], found):
+        text = b" " + word.encode()
+        sums = [1.0]
+        for end in range(1, len(text) + 1):
+            sums.append(sum(sums[i] * math.exp(chance[number(text[i:end])]) for i in range(end) if text[i:end] in known))
+        assert math.isclose(math.log(sums[-1]), total)
+    assert -1e5 < found[3] < -1000
+
+
 def test_rare_languages_keep_their_words(spark):
     # Made-up texts: every word of the frequent language occurs more often than any of the rare one.
     texts = [("the cat and the dog", "en")] * 20 + [("kissa ja koira", "fi")]
     docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    model = language.fit(docs, [], max_words=3)
+    model = language.fit(docs, [])
     assert model.languages == ("en", "fi")
     assert [r.lang_pred for r in language.identify(docs, model).collect()] == [lang for _, lang in texts]
     unknown = spark.createDataFrame([(1, "5½ ² _"), (2, None), (3, "")], "doc_id long, text string")
