@@ -149,5 +149,5 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents without any benchmark passage, unchanged."""
     hit = find_passages(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_id"), "text_key").distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("text_key"))
+    same = docs["doc_id"].eqNullSafe(hit["_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"])
     return docs.join(hit, same, "left_anti")

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.llm.common import on_texts
+
 #: Words a task remembers before it starts afresh, and bytes it scores at once.
 MEMORY, AT_ONCE = 500_000, 1 << 18
 #: Runs of letters are words, as in the vocabulary's own rule for splitting text.
@@ -164,6 +166,7 @@ def fit(docs: DataFrame, vocabulary: Iterable[bytes], per_language: int = 1_000)
     return Model(tuple(by_lang), pieces, chance)
 
 
+@on_texts
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """All rows and columns with ``lang_pred`` and its probability ``score``.
 

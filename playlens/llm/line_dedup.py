@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import NO_ID, lower_ascii
+from playlens.llm.common import NO_ID, lower_ascii, on_texts
 from playlens.session import checkpoint_root
 
 
@@ -14,6 +14,7 @@ def line_key(line: Column) -> Column:
     return lower_ascii(F.btrim(line, F.lit(" \t\n\x0b\f\r")))
 
 
+@on_texts
 def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
     """Removes shared lines from ``text``; adds ``n_lines`` and ``n_dropped``.
 
@@ -43,7 +44,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
                .groupBy("_id", "_text").agg(F.collect_set("_pos").alias("_drop")))
     drop = F.coalesce("_drop", F.array().cast("array<int>"))
     joined = docs.join(dropped, ["_id", "_text"], "left").withColumn("_drop", drop)
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_drop", i))
+    # Lines are picked by position, which takes the same time for each, however many are dropped.
+    # The one-element array makes Spark split the text once, not for every line.
+    last = F.size(F.split("text", "\n", -1)) - 1
+    stay = F.array_except(F.sequence(F.lit(0), last), "_drop")
+    kept = F.get(F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.transform(stay, lambda i: F.get(lines, i))), 0)
     return (joined.withColumn("n_lines", F.size(F.split("text", "\n", -1)).cast("long"))
             .withColumn("n_dropped", F.size("_drop").cast("long"))
             .withColumn("text", F.when(F.size("_drop") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")))

@@ -233,5 +233,5 @@ def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                         F.col("text_b").alias("_b"), F.col("class_id").alias("_class"))
     # Repeated ids may hold several texts of a class: the smallest hash stays.
     one = kept.groupBy("_doc", "_class").agg(F.min(F.struct("_a", "_b")).alias("_t")).select("_doc", "_t.*")
-    whole = _keyed(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row")))
+    whole = _keyed(docs.select("doc_id", "text", F.struct("*").alias("_row")))
     return whole.join(one, ["_doc", "_a", "_b"]).dropDuplicates(["_doc", "_a", "_b"]).select("_row.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import SPACE
+from playlens.llm.common import SPACE, on_texts
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -68,6 +68,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select(*kept, once)
 
 
+@on_texts
 def ledger(docs: DataFrame) -> DataFrame:
     """Measures each row and adds ``failed``, a long with one bit per failed rule.
 

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.llm.common import apart
 from playlens.session import checkpoint_root
 
 #: Longest walk from a number outside the table back into it. The permuted
@@ -70,7 +71,10 @@ def assign_shards(rows: DataFrame, order: list[str], shards: int = 16, key: int
     Slots count from 0 without gaps in every shard. Equal rows get a slot
     each. An empty table stays empty; fewer rows than shards leave some empty.
     """
-    numbered, total = number_rows(rows, order)
-    place = numbered.withColumn("_place", permuted(F.col("row_number"), total, key))
-    return (place.withColumn("shard", F.pmod("_place", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_place"))
+    def place(rows: DataFrame) -> DataFrame:
+        numbered, total = number_rows(rows, order)
+        placed = numbered.withColumn("_place", permuted(F.col("row_number"), total, key))
+        return (placed.withColumn("shard", F.pmod("_place", F.lit(shards)).cast("int"))
+                .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_place"))
+
+    return apart(place, rows, order)

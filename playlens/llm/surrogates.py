@@ -1,7 +1,8 @@
 """Replaces personal data by surrogates that keep type, script and format.
 
 Every detected value gets a replacement drawn from a secret key, the same one
-wherever the value occurs. Draws that two values share, or that equal a value
+wherever the value occurs. Phone and card numbers are permuted among all
+numbers of their length. Other draws that two values share, or that equal a value
 from the texts, are repeated, so different people and accounts stay different.
 People are known by a title; their names are then found without it as well. A
 surname has one surrogate, alone and after given names, so mentions stay linked.
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import NO_ID
+from playlens.llm.common import NO_ID, on_texts
 from playlens.session import checkpoint_root
 
 _TITLES = {"m": "Mr|Herr|Monsieur|Señor|Sr|Г-н", "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"}
@@ -95,10 +96,38 @@ def _draw(key: str, *parts: Column | str, below: int) -> Column:
     return (F.conv(F.substring(F.sha2(text, 256), 1, 12), 16, 10).cast("long") % below).cast("int")
 
 
+def _permuted(key: str, rounds: int = 4) -> Column:
+    """Another number with as many digits as ``same``; different numbers stay different.
+
+    The first digit, a country zone or card network, stays. A keyed Feistel
+    permutation of the others is followed by one step to the next number and
+    taken back, so that no number is its own replacement.
+    """
+    digits = F.char_length("same") - 1
+    widths = {"l": F.floor(digits / 2).cast("int"), "r": F.ceil(digits / 2).cast("int")}
+    part = lambda start, width: F.substring("same", start, width).cast("long")
+
+    def one(s: Column, turn: Column) -> Column:
+        def moved(half: str, other: str) -> Column:
+            text = F.concat_ws("|", F.lit(key), "kind", digits.cast("string"), F.abs(turn).cast("string"), s[other].cast("string"))
+            noise = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
+            step = F.when(turn == 0, F.lit(1).cast("long")).otherwise(F.sign(turn).cast("long") * noise)
+            return F.pmod(s[half] + step, F.pow(F.lit(10.0), widths[half]).cast("long"))
+
+        left = turn % 2 != 0
+        return F.struct(F.when(left, moved("l", "r")).otherwise(s["l"]).alias("l"),
+                        F.when(left, s["r"]).otherwise(moved("r", "l")).alias("r"))
+
+    turns = F.array(*[F.lit(i) for i in [*range(1, rounds + 1), 0, *range(-rounds, 0)]])
+    start = F.struct(part(F.lit(2), widths["l"]).alias("l"), part(widths["l"] + 2, widths["r"]).alias("r"))
+    return F.aggregate(turns, start, one, lambda s: F.concat(
+        F.substring("same", 1, 1), *[F.lpad(s[half].cast("string"), width, F.lit("0")) for half, width in widths.items()]))
+
+
 def _surrogate(key: str) -> Column:
     """The replacement of ``same``, of the same kind, length and script.
 
-    Every new try joins one more given name, as large families need more than there are.
+    Every new try makes names longer, so that there are enough for any number of people.
     """
     def each(digit: str, letter: str) -> Column:
         def one(c: Column, i: Column) -> Column:
@@ -106,8 +135,6 @@ def _surrogate(key: str) -> Column:
             return F.when(c.rlike("[0-9]"), pick(digit)).when(c.rlike(r"\p{L}"), pick(letter)).otherwise(c)
         return F.array_join(F.transform(F.split("same", ""), one), "")
 
-    number = F.array_join(F.transform(F.split("same", ""), lambda c, i: (
-        _draw(key, i.cast("string"), below=9) + 1).cast("string")), "")
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         _draw(key, i.cast("string"), below=254) + 1).cast("string")), ".")
     # example.net is reserved, so the address can't belong to anybody.
@@ -115,20 +142,22 @@ def _surrogate(key: str) -> Column:
     name = F.lit(None).cast("string")
     for (kind, script), given in NAMES.items():
         parts = F.array(*map(F.lit, SYLLABLES[script]))
-        surname = F.initcap(F.concat(*[F.get(parts, _draw(key, F.lit(str(i)), below=32)) for i in range(5)]))
+        surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.col("_try") + 4), lambda i: F.get(
+            parts, _draw(key, i.cast("string"), below=32))), ""))
         first = F.array_join(F.transform(F.sequence(F.lit(0), F.col("_try")), lambda i: F.get(
             F.array(*map(F.lit, given)), _draw(key, "family", i.cast("string"), below=len(given)))), "-")
         fits = F.col("same").rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
         name = (F.when(fits & (F.col("kind") == kind), first).when(fits & (F.col("kind") == "surname"), surname)
                 .otherwise(name))
     return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", address)
-            .when(F.col("kind").isin("phone", "card"), number)
+            .when(F.col("kind").isin("phone", "card"), _permuted(key))
             .when(F.col("kind") == "secret", each("0123456789", "abcdef")).otherwise(name))
 
 
 def choose(found: DataFrame, key: str) -> DataFrame:
-    """kind, same and surrogate: one for each value, no two alike and none a value of the texts.
+    """kind, same and surrogate: one for each value, no two alike.
 
+    None is a value of the texts, except that a permuted number can be another one's original.
     Surnames and given names are drawn apart: a surname differs from all others,
     a given name from those of the same gender and surname.
     """
@@ -141,7 +170,8 @@ def choose(found: DataFrame, key: str) -> DataFrame:
     parts = (F.when(~is_name, F.array(whole)).when(F.contains("same", F.lit(" ")), F.array(surname, given))
              .otherwise(F.array(surname)))
     values = wanted.select(F.explode(parts).alias("_part")).select("_part.*").distinct().withColumn("_try", F.lit(0)).checkpoint()
-    taken = values.select("kind", "family", F.col("same").alias("surrogate"), F.lit(True).alias("_taken"))
+    # Permuted numbers can't collide, and in a crowded range all are some value of the texts.
+    taken = values.where(~F.col("kind").isin("phone", "card")).select("kind", "family", F.col("same").alias("surrogate"), F.lit(True).alias("_taken"))
     open_, done = values, None
     while True:
         drawn = open_.withColumn("surrogate", _surrogate(key)).withColumn("_settled", F.lit(False))
@@ -171,6 +201,7 @@ def _written(value: Column, surrogate: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
+@on_texts
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """All rows with ``text`` rewritten; adds ``entities``, the kind and surrogate of each place.
 

@@ -155,16 +155,21 @@ def measured(model: Model) -> Callable[..., Column]:
     return measure
 
 
+def chance(model: Model) -> Column:
+    """The probability from 0 to 1 that ``text`` is toxic."""
+    a, b, c = model.coefficients
+    seen = measured(model)("text")
+    return 1 / (1 + F.exp(-(a + b * F.log1p(seen["total"]) + c * F.log1p(seen["density"]))))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """All rows and columns with ``score`` from 0 to 1.
+    """All rows and columns with ``score`` from 0 to 1, which replaces a column of that name.
 
     Null and empty texts score as a text without lexicon words.
     """
-    a, b, c = model.coefficients
-    logit = a + b * F.log1p("_seen.total") + c * F.log1p("_seen.density")
-    return docs.withColumn("_seen", measured(model)("text")).withColumn("score", 1 / (1 + F.exp(-logit))).drop("_seen")
+    return docs.withColumn("score", chance(model))
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
     """Documents that score below the threshold, unchanged."""
-    return score(docs, model).where(F.col("score") < threshold).select(*docs.columns)
+    return docs.where(chance(model) < threshold)
