@@ -43,7 +43,8 @@ def upsert_by_bucket(spark: SparkSession, updates: DataFrame, path: str, key: st
     stored = StructType(list(schema.fields) + [StructField("_bucket", IntegerType())])
     upd = updates.withColumn("_bucket", bucket).persist()
     try:
-        touched = upd.select("_bucket").distinct()
+        # One row per bucket: sent to every task, so that no task gathers a whole bucket to compare it.
+        touched = F.broadcast(upd.select("_bucket").distinct())
         current = (read_or_empty(spark, path, stored)
                    .join(touched, "_bucket", "left_semi"))
         kept = current.join(upd.select(key, "_bucket"),
