@@ -81,7 +81,8 @@ def engagement_batch(batch: DataFrame, batch_id: int, base: str) -> None:
                          ["date", "batch_id"])
         write_partitions(pairs.select(*PAIR_SCHEMA.fieldNames()), f"{base}/pairs",
                          ["date", "batch_id"])
-        days = ev.select("date").distinct()
+        # One row per day: sent to every task, so that no task gathers a whole day to compare it.
+        days = F.broadcast(ev.select("date").distinct())
     finally:
         ev.unpersist()
     all_partials = read_or_empty(spark, f"{base}/partials", PARTIAL_SCHEMA)
