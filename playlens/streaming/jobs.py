@@ -134,7 +134,8 @@ def channel_totals(events: DataFrame, media: DataFrame, out_path: str, checkpoin
                    F.avg("percent_viewed").alias("avg_watched")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        # Not coalesce, which would run the aggregation itself in one task.
+        batch.repartition(1).write.mode("overwrite").parquet(out_path)
 
     q = (_writer(totals, checkpoint, available_now).outputMode("complete")
          .foreachBatch(sink).start())
