@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators.daily import filter_window
 from playlens.plans import gold
-from playlens.sinks.landing import overwrite_partitions
+from playlens.sinks.landing import land_records, overwrite_partitions
 from playlens.sources import raw, tables
 
 
@@ -65,6 +65,27 @@ def test_overwrite_replaces_only_written_partitions(spark, scratch):
                                          ('{"v": 9}', "m1", "2026-03-02")]
 
 
+def _writing_tasks(path):
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    return {f.split("-")[1] for f in files}
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, scratch):
+    df = spark.range(60).coalesce(1).selectExpr("string(id) AS payload", "concat('m', id % 6) AS media_id",
+                                                "concat('2026-03-0', id % 5) AS date")
+    overwrite_partitions(df, f"{scratch}/t")
+    assert len(_writing_tasks(f"{scratch}/t")) > 4
+    assert spark.read.text(f"{scratch}/t").count() == 60
+
+
+def test_landed_days_are_written_by_many_tasks(spark, scratch):
+    records = spark.range(60).selectExpr(
+        "'events' AS dataset", "concat('m', id % 6) AS media_id", "concat('2026-03-0', id % 5) AS date",
+        "timestamp'2026-03-09 08:00:00' AS run_at", "string(id) AS payload")
+    assert land_records(spark, records, scratch).count() == 30
+    assert len(_writing_tasks(f"{scratch}/events")) > 4
+
+
 def test_filter_window_prunes_partitions(spark, scratch):
     rows = [("{}", "m1", "2026-02-01"), ("{}", "m1", "2026-03-01"), ("{}", "m2", "2026-02-02")]
     df = spark.createDataFrame(rows, "payload string, media_id string, date string")
