@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlens.operators.daily import filter_window
@@ -86,6 +87,17 @@ def test_landed_days_are_written_by_many_tasks(spark, scratch):
     assert len(_writing_tasks(f"{scratch}/events")) > 4
 
 
+@pytest.mark.parametrize("scan", [raw.raw_events_scan, raw.raw_stats_scan, raw.raw_stats_by_path])
+def test_mixed_trees_open_each_file_once(spark, scratch, scan):
+    for dataset in ("events", "stats_by_date"):
+        # Made-up records: one indented, two as lines.
+        _write(f"{scratch}/{dataset}/media_id=m1/date=2026-03-01/a.json", json.dumps({"date": "2026-03-01"}, indent=2))
+        _write(f"{scratch}/{dataset}/media_id=m1/date=2026-03-01/b.json", '{"date": "2026-03-01"}\n' * 2)
+    df = scan(spark, scratch)
+    assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert [(r["media_id"], r["date"]) for r in df.collect()] == [("m1", "2026-03-01")] * 3
+
+
 def test_filter_window_prunes_partitions(spark, scratch):
     rows = [("{}", "m1", "2026-02-01"), ("{}", "m1", "2026-03-01"), ("{}", "m2", "2026-02-02")]
     df = spark.createDataFrame(rows, "payload string, media_id string, date string")
