@@ -40,13 +40,22 @@ def daily_event_audience(play_events: DataFrame) -> DataFrame:
                  F.avg("percent_viewed").alias("avg_watched")))
 
 
+MEDIA_BUCKETS = 32
+
+
+def media_bucket(media_id: Column) -> Column:
+    """Folder number of a media in trees that keep several media in one folder."""
+    return F.pmod(F.xxhash64(media_id), F.lit(MEDIA_BUCKETS)).cast("int")
+
+
 def filter_window(stats: DataFrame, media_ids: DataFrame | Iterable[str], start: str,
                   end: str, day_col: str = "date", media_col: str = "media_id") -> DataFrame:
     """Rows of chosen media whose day lies in [start, end].
 
     Over a tree partitioned by media_id and date both predicates touch only
     partition columns, so the scan prunes partitions: the date predicate
-    statically, the media set dynamically when it comes from a table.
+    statically, the media set dynamically when it comes from a table. A tree
+    partitioned by ``media_bucket`` instead is pruned by the buckets of the media.
     """
     day = parse_day(day_col)
     in_range: Column = day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
@@ -55,7 +64,14 @@ def filter_window(stats: DataFrame, media_ids: DataFrame | Iterable[str], start:
         # Spark prunes by a table's keys only where that table is filtered; this keeps every id.
         keys = (media_ids.where(F.col(media_col) >= F.lit(""))
                 .select(F.col(media_col).alias("_media")).distinct())
-        out = out.join(keys, out[media_col] == keys["_media"], "left_semi")
+        same = out[media_col] == keys["_media"]
+        if "media_bucket" in out.columns:
+            keys = keys.withColumn("_bucket", media_bucket(F.col("_media")))
+            same = same & (out["media_bucket"] == keys["_bucket"])
+        out = out.join(keys, same, "left_semi")
     else:
-        out = out.where(F.col(media_col).isin(list(media_ids)))
-    return out
+        media_ids = list(media_ids)
+        out = out.where(F.col(media_col).isin(media_ids))
+        if "media_bucket" in out.columns:
+            out = out.where(F.col("media_bucket").isin([media_bucket(F.lit(m)) for m in media_ids]))
+    return out.drop("media_bucket")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from playlens.operators.daily import filter_window
+from playlens.operators.daily import filter_window, media_bucket
 from playlens.plans import gold
 from playlens.sinks.landing import land_records, overwrite_partitions
 from playlens.sources import raw, tables
@@ -98,6 +98,22 @@ def test_mixed_trees_open_each_file_once(spark, scratch, scan):
     assert [(r["media_id"], r["date"]) for r in df.collect()] == [("m1", "2026-03-01")] * 3
 
 
+def test_filter_window_prunes_media_buckets(spark, scratch):
+    rows = spark.range(80).selectExpr("concat('m', id) AS media_id", "'2026-02-01' AS date", "id AS play_count")
+    out = rows.select(F.to_json(F.struct(*rows.columns)).alias("payload"),
+                      media_bucket(F.col("media_id")).alias("media_bucket"), "date")
+    overwrite_partitions(out, f"{scratch}/stats_by_date", ["media_bucket", "date"])
+    tree = raw.raw_stats_scan(spark, scratch, layout="lines", bucketed=True)
+    spark.createDataFrame([("m7",), (None,)], "media_id string").write.parquet(f"{scratch}/media")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    for media in (["m7"], spark.read.parquet(f"{scratch}/media")):
+        found = filter_window(tree, media, "2026-02-01", "2026-02-14")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "media_bucket#" in plan.split("PartitionFilters: [")[1].split("DataFilters")[0].split("PushedFilters")[0]
+        assert [(r["media_id"], r["date"], r["play_count"]) for r in found.collect()] == [("m7", "2026-02-01", 7)]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 def test_filter_window_prunes_partitions(spark, scratch):
     rows = [("{}", "m1", "2026-02-01"), ("{}", "m1", "2026-03-01"), ("{}", "m2", "2026-02-02")]
     df = spark.createDataFrame(rows, "payload string, media_id string, date string")
