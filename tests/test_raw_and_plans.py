@@ -98,6 +98,18 @@ def test_mixed_trees_open_each_file_once(spark, scratch, scan):
     assert [(r["media_id"], r["date"]) for r in df.collect()] == [("m1", "2026-03-01")] * 3
 
 
+def test_mixed_trees_need_no_partition_discovery(spark, scratch):
+    odd = ["a b", "a/b", "50%", "x+y", "%41", "k=v", "é", "0012", None]
+    rows = [('{"load_count": 1}', f"m{i}", value) for i, value in enumerate(odd)]
+    tree = spark.createDataFrame(rows, "payload string, media_id string, date string")
+    tree.write.partitionBy("media_id", "date").text(f"{scratch}/media_id=above/stats_by_date")
+    df = raw.raw_stats_scan(spark, f"{scratch}/media_id=above")
+    assert {(r["media_id"], r["date"]) for r in df.collect()} == {(m, d) for _, m, d in rows}
+    scan = next(line for line in df._jdf.queryExecution().toString().splitlines()
+                if "FileScan text" in line)
+    assert "media_id#" not in scan
+
+
 def test_filter_window_prunes_media_buckets(spark, scratch):
     rows = spark.range(80).selectExpr("concat('m', id) AS media_id", "'2026-02-01' AS date", "id AS play_count")
     out = rows.select(F.to_json(F.struct(*rows.columns)).alias("payload"),
