@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -44,6 +45,23 @@ def test_both_layouts_and_odd_folders(spark, scratch):
     assert [r["user_agent_details"]["browser"] for r in ev if r["event_key"] == "e0"] == ["X"]
 
 
+def test_small_files_are_read_whole_and_others_as_lines(spark, scratch, monkeypatch):
+    # Made-up events: indented, as lines with a byte order mark and odd line ends, and compressed.
+    events = [{"event_key": f"e{i}", "media_id": "m1"} for i in range(3)]
+    lines = [json.dumps(e) for e in events]
+    folder = f"{scratch}/events/media_id=m1"
+    _write(f"{folder}/date=2026-03-01/a.json", json.dumps(events, indent=2))
+    _write(f"{folder}/date=2026-03-02/b.json", "\ufeff" + "\r\n\n".join(lines) + "\r")
+    os.makedirs(f"{folder}/date=2026-03-03")
+    with gzip.open(f"{folder}/date=2026-03-03/c.json.gz", "wt") as f:
+        f.write("\n".join(lines))
+    expected = [(f"2026-03-0{day}", f"e{i}") for day in (1, 2, 3) for i in range(3)]
+    for limit in (raw.WHOLE_FILE_BYTES, 10):
+        monkeypatch.setattr(raw, "WHOLE_FILE_BYTES", limit)
+        df = raw.raw_events_scan(spark, scratch, small_files=True)
+        assert sorted((r["date"], r["event_key"]) for r in df.collect()) == expected
+
+
 def test_missing_tree_reads_empty(spark, scratch):
     df = raw.raw_stats_scan(spark, f"{scratch}/nothing-here")
     assert df.count() == 0
