@@ -84,6 +84,14 @@ def test_overwrite_replaces_only_written_partitions(spark, scratch):
                                          ('{"v": 9}', "m1", "2026-03-02")]
 
 
+def test_landed_folders_hold_no_checksum_files(spark, scratch):
+    df = spark.createDataFrame([("{}", "m1", "2026-03-01")], "payload string, media_id string, date string")
+    for _ in range(2):
+        overwrite_partitions(df, f"{scratch}/t")
+        names = os.listdir(f"{scratch}/t/media_id=m1/date=2026-03-01")
+        assert len(names) == 1 and names[0].startswith("part-")
+
+
 def _writing_tasks(path):
     files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
     return {f.split("-")[1] for f in files}
